@@ -437,3 +437,9 @@ BY_JOB = {
     "nearest_airports_to_point": NEAREST_AIRPORTS_TO_POINT,
     "monthly_delay_report": MONTHLY_DELAY_REPORT,
 }
+
+# Building blocks for statements composed elsewhere: the enriched rows (``enr``)
+# and the scored weather lines (``scored``) as common table expressions.
+ENRICHED_BASE = _BASE
+SCORED_BASE = "WITH " + _SCORED
+LATE_TEST = _LATE

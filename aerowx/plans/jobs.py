@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.operators import aircraft as ac
+from aerowx.operators import approx as apx
 from aerowx.operators import airports as ap
 from aerowx.operators import quality as qa
 from aerowx.operators import reports as rp
+from aerowx.operators import risk as rk
 from aerowx.operators import stations as st
 from aerowx.operators import weather as wx
 from aerowx.operators.enrich import ENRICHED_COLUMNS
@@ -393,3 +395,89 @@ def monthly_delay_report(
     code_rows = ap.resolve_airports(token, _geo(spark, folder, True)).select("iata_code").collect()
     code = code_rows[0].iata_code if code_rows else None
     return rp.monthly_delay_report(stored, code, year, month)
+
+
+# ---------------------------------------------------------- approximate ---
+
+
+def approx_distinct_tails_by_carrier(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    return apx.approx_distinct_tails(Study(spark, folder, months).flights)
+
+
+def approx_arrival_delay_quantiles_by_origin(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    fl = Study(spark, folder, months).flights
+    return apx.approx_delay_quantiles(fl, "ORIGIN", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def approx_delay_quantiles_by_weather(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    e = _enriched(spark, folder, months)
+    return apx.approx_delay_quantiles(e, "bad_wx_flag", {"p50": 0.5, "p90": 0.9})
+
+
+def approx_top_routes(spark: SparkSession, folder: str, k: int = 20, months: Months = None) -> DataFrame:
+    return apx.top_routes(Study(spark, folder, months).flights, k)
+
+
+# ------------------------------------------------------------- backfill ---
+
+
+def backfill_enriched_history(
+    spark: SparkSession,
+    folder: str,
+    months: Months = None,
+    *,
+    redo: bool = False,
+    store: str | None = None,
+) -> DataFrame:
+    """Enrich and store many months, one month at a time, resumably.
+
+    Each month is written with dynamic partition overwrite (a partly written
+    month is replaced, never appended to) and then recorded in a log of
+    finished months. A restart skips the logged months; ``redo`` rewrites
+    them, which leaves the same content. Months stored earlier and not
+    requested are untouched.
+    """
+    root = store or store_root(spark, folder)
+    path, log = f"{root}/enriched_history", f"{root}/enriched_history_done"
+    study = Study(spark, folder, months)
+    plan = study.archive_plan
+    done: set[Month] = set()
+    if table_exists(spark, log) and not redo:
+        done = {(r.year, r.month) for r in spark.read.parquet(log).select("year", "month").distinct().collect()}
+    for ym in plan.months:
+        if ym in done:
+            continue
+        write_partitions(study.enriched_for(ym), path, ["year", "month"])
+        spark.createDataFrame([ym], "year int, month int").write.mode("append").parquet(log)
+    return _stored_enriched(spark, path, plan.months)
+
+
+# ----------------------------------------------------------- risk model ---
+
+
+def _model_path(spark: SparkSession, folder: str) -> str:
+    return f"{store_root(spark, folder)}/delay_risk_model"
+
+
+def delay_risk_classifier(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Train the late-arrival model, store it, and return held-out metrics."""
+    model, metrics = rk.train(_enriched(spark, folder, months))
+    model.write().overwrite().save(_model_path(spark, folder))
+    return metrics
+
+
+def delay_risk_scores(spark: SparkSession, folder: str, months: Months = None, *, retrain: bool = False) -> DataFrame:
+    """Mean predicted risk and observed late rate per tail, route and carrier,
+    from the stored model (trained first when absent or ``retrain`` is set)."""
+    from pyspark.ml import PipelineModel
+
+    path = _model_path(spark, folder)
+    enriched = _enriched(spark, folder, months)
+    try:
+        if retrain:
+            raise FileNotFoundError(path)
+        model = PipelineModel.load(path)
+    except Exception:
+        model, _ = rk.train(enriched)
+        model.write().overwrite().save(path)
+    return rk.risk_scores(model, enriched)

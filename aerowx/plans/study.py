@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerowx.operators import aircraft as ac
 from aerowx.operators import enrich as en
@@ -75,8 +76,19 @@ class Study:
 
     @cached_property
     def enriched(self) -> DataFrame:
+        return self.enriched_for(None)
+
+    def enriched_for(self, month: Month | None) -> DataFrame:
+        """Enriched rows of one archive month (all months when None).
+
+        Weather always covers every requested month: rows filed late in a
+        later month's archive still meet the weather of their own date.
+        """
         keep = ("CANCELLED",) if self.with_optional else ()
-        return en.enrich_flights(self.flights, self.weather, self.aircraft, keep=keep)
+        flights = self.flights
+        if month is not None:
+            flights = flights.filter((F.col("year") == month[0]) & (F.col("month") == month[1]))
+        return en.enrich_flights(flights, self.weather, self.aircraft, keep=keep)
 
     def scored_weather(self) -> DataFrame:
         return wx.score_weather(self.tables.weather_lines)

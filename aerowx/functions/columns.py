@@ -27,9 +27,14 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space as matched by ``\s`` in patterns: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def to_number(c: str | Column) -> Column:
@@ -44,11 +49,15 @@ def to_whole_number(c: str | Column) -> Column:
 
 
 def parse_flight_date(c: str | Column) -> Column:
-    """Flight date from ``yyyy-MM-dd`` or ``M/d/yyyy h:mm:ss a`` text, else null."""
+    """Flight date from ``yyyy-MM-dd`` or ``M/d/yyyy h:mm:ss a`` text, else null.
+
+    A cheap pattern test picks the format first, so each value goes through
+    one date parser instead of failing through the other.
+    """
     c = col(c)
-    return F.coalesce(
-        F.try_to_date(c, ISO_DATE_FORMAT),
-        F.to_date(F.try_to_timestamp(c, F.lit(US_TIMESTAMP_FORMAT))),
+    return (
+        F.when(c.rlike(r"^\d{4}-"), F.try_to_date(c, ISO_DATE_FORMAT))
+        .when(c.rlike(r"^\d{1,2}/"), F.to_date(F.try_to_timestamp(c, F.lit(US_TIMESTAMP_FORMAT))))
     )
 
 

@@ -46,10 +46,6 @@ SCORED_COLUMNS = [
     "wx_score",
 ]
 
-# Station-year file names: USAF, WBAN and year joined by hyphens.
-STATION_FILE_PATTERN = r"^(\d+)-(\d+)-(\d+)\.gz$"
-
-
 def station_file_name(usaf: Column, wban: Column, year: Column) -> Column:
     """``{USAF:06d}-{WBAN:05d}-{year}.gz``."""
     return F.format_string("%06d-%05d-%d.gz", usaf, wban, year)
@@ -59,18 +55,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Split each line into the twelve integer fields; -9999 becomes null.
 
     Lines whose first four fields are not integers are dropped. Station IDs
-    and the file year come from the file name.
+    and the file year come from the file name. The check on the first four
+    fields is a single predicate over the split array, so the split runs once
+    for the filter and once for the projection.
     """
     fields = F.split(strip_space(F.col("line")), r"\s+")
-    values = [null_sentinel(F.get(fields, i).try_cast("int")).alias(n) for i, n in enumerate(WEATHER_FIELDS)]
-    raw = [F.get(fields, i).try_cast("int") for i in range(4)]
-    keep = raw[0].isNotNull() & raw[1].isNotNull() & raw[2].isNotNull() & raw[3].isNotNull()
-    return lines.filter(keep).select(
+    head_ok = (F.size(fields) >= 4) & F.forall(F.slice(fields, 1, 4), lambda v: v.try_cast("int").isNotNull())
+    split = lines.filter(head_ok).select("file_name", "line_no", fields.alias("_f"))
+    raw = [F.get(F.col("_f"), i).try_cast("int") for i in range(len(WEATHER_FIELDS))]
+    return split.select(
         "file_name",
         "line_no",
-        F.regexp_extract("file_name", STATION_FILE_PATTERN, 1).try_cast("int").alias("USAF"),
-        F.regexp_extract("file_name", STATION_FILE_PATTERN, 2).try_cast("int").alias("WBAN"),
-        *values,
+        F.substring_index("file_name", "-", 1).try_cast("int").alias("USAF"),
+        F.substring_index(F.substring_index("file_name", "-", 2), "-", -1).try_cast("int").alias("WBAN"),
+        *[null_sentinel(v).alias(n) for v, n in zip(raw, WEATHER_FIELDS)],
     )
 
 
@@ -78,10 +76,10 @@ def _time_keys(parsed: DataFrame) -> DataFrame:
     ts = F.try_make_timestamp(
         F.col("year"), F.col("month"), F.col("day"), F.col("hour"), F.lit(0), F.lit(0), F.lit("UTC")
     )
-    valid = ts.isNotNull()
-    return parsed.select(
+    timed = parsed.select("*", ts.alias("ts_utc"))
+    valid = F.col("ts_utc").isNotNull()
+    return timed.select(
         "*",
-        ts.alias("ts_utc"),
         F.when(valid, F.make_date("year", "month", "day")).alias("flight_date"),
         F.when(valid, F.col("hour")).alias("obs_hour"),
     )

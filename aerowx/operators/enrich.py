@@ -92,16 +92,19 @@ def enrich_flights(
     weather_broadcast_rows: int = WEATHER_BROADCAST_ROWS,
     aircraft_broadcast_rows: int = AIRCRAFT_BROADCAST_ROWS,
     keep: tuple[str, ...] = (),
+    weather_bound: int | None = None,
+    aircraft_bound: int | None = None,
 ) -> DataFrame:
     """Flights with weather scores at both ends, the combined flag and aircraft.
 
     ``weather`` has ``station, flight_date, hour, wx_score``; ``aircraft`` is the
     deduplicated lookup. ``keep`` names extra flight columns to carry through.
+    The ``*_bound`` arguments are proven row maxima that spare a counting job.
     """
     wx = weather.select("station", "flight_date", "hour", "wx_score")
-    wx = broadcaster(wx, weather_broadcast_rows)(wx)
+    wx = broadcaster(wx, weather_broadcast_rows, weather_bound)(wx)
     ac = aircraft.select(*[F.col(c) for c in ("TAIL_NUM", "MANUFACTURER", "MODEL", "TYPECODE")])
-    ac = broadcaster(ac, aircraft_broadcast_rows)(ac)
+    ac = broadcaster(ac, aircraft_broadcast_rows, aircraft_bound)(ac)
     out = join_origin_weather(with_time_keys(flights), wx)
     out = join_dest_weather(out, wx)
     out = out.withColumn("bad_wx_flag", either_flag("wx_score", "wx_score_DESTWX"))

@@ -20,9 +20,17 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.count() <= max_rows
 
 
-def broadcaster(df: DataFrame, max_rows: int) -> Callable[[DataFrame], DataFrame]:
-    """``F.broadcast`` when ``df`` fits the limit, else the identity."""
-    if fits(df, max_rows):
+def broadcaster(
+    df: DataFrame, max_rows: int, upper_bound: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """``F.broadcast`` when ``df`` fits the limit, else the identity.
+
+    ``upper_bound`` is a proven maximum of ``df``'s rows, such as the row
+    count of the inputs it is derived from (read from Parquet footers). When
+    it is within the limit, no counting job runs; otherwise ``df`` itself is
+    counted.
+    """
+    if (upper_bound is not None and upper_bound <= max_rows) or fits(df, max_rows):
         return F.broadcast
     return lambda d: d
 
@@ -31,3 +39,20 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """``df`` hinted for broadcast when its counted size fits the limit."""
     small = fits(df, max_rows)
     return (F.broadcast(df) if small else df), small
+
+
+def spread(df: DataFrame, scans: list[DataFrame] | None = None) -> DataFrame:
+    """Round-robin ``df`` over all cores when its input has fewer splits than cores.
+
+    Small inputs read as a few large splits would leave most cores idle for
+    the per-row parsing that follows. Large inputs already have far more
+    splits than cores (input size / split size), so they pass unchanged and
+    no shuffle is added. ``scans`` are the plain file scans ``df`` reads;
+    their split count is known from file listing alone, whereas asking a plan
+    with exchanges for its partitions would run those exchanges.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = sum(s.rdd.getNumPartitions() for s in (scans if scans is not None else [df]))
+    if splits < cores:
+        return df.repartition(cores)
+    return df

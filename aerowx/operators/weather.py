@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions.columns import adverse_weather, null_sentinel, strip_space, wind_knots
-from aerowx.operators.sizing import broadcaster
+from aerowx.operators.sizing import broadcaster, spread
 
 WEATHER_FIELDS = [
     "year",
@@ -158,6 +158,7 @@ def ingest_weather_months(
     months: Sequence[tuple[int, int]],
     *,
     max_broadcast_rows: int = 1_000_000,
+    stations_bound: int | None = None,
 ) -> DataFrame:
     """Scored hourly weather of the given stations for the given months.
 
@@ -166,10 +167,13 @@ def ingest_weather_months(
     name runs before the line split. The wanted-file table has one row per
     station and month, so it is broadcast when its counted size allows.
     Absent files and station-months without rows simply yield nothing.
+    ``stations_bound`` is a proven maximum of station rows (the station list's
+    length), which spares counting the wanted files.
     """
     wanted = wanted_weather_files(stations, months)
-    hint = broadcaster(wanted, max_broadcast_rows)
-    picked = lines.join(hint(wanted.select("file_name")), "file_name", "left_semi")
+    bound = None if stations_bound is None else stations_bound * len(months)
+    hint = broadcaster(wanted, max_broadcast_rows, bound)
+    picked = spread(lines.join(hint(wanted.select("file_name")), "file_name", "left_semi"), [lines])
     scored = score_lines(picked)
     return scored.join(
         hint(wanted.select("file_name", "year", "month", "station")),

@@ -18,9 +18,10 @@ from aerowx.operators import aircraft as ac
 from aerowx.operators import enrich as en
 from aerowx.operators import stations as st
 from aerowx.operators import weather as wx
+from aerowx.operators.sizing import spread
 from aerowx.sources.archives import ArchivePlan, Month, plan_archives
 from aerowx.sources.flights import canonicalize_flights, ingest_flight_months
-from aerowx.sources.tables import Tables
+from aerowx.sources.tables import FAA_REGISTRY, OPENSKY_REGISTRY, STATION_HISTORY, Tables
 
 
 class Study:
@@ -37,6 +38,7 @@ class Study:
         self.tables = Tables(spark, folder)
         self._months = None if months is None else [tuple(m) for m in months]
         self.with_optional = with_optional
+        self._counts: dict[str, int] = {}
 
     @cached_property
     def archive_plan(self) -> ArchivePlan:
@@ -48,12 +50,13 @@ class Study:
 
     @cached_property
     def flights(self) -> DataFrame:
-        return ingest_flight_months(
+        rows = ingest_flight_months(
             self.tables.flight_layouts(),
             self.tables.archives,
             plan=self.archive_plan,
             with_optional=self.with_optional,
         )
+        return spread(rows, self.tables.flight_layouts())
 
     def all_archive_rows(self) -> DataFrame:
         return canonicalize_flights(self.tables.flight_layouts(), self.tables.archives)
@@ -68,7 +71,18 @@ class Study:
 
     @cached_property
     def weather(self) -> DataFrame:
-        return wx.ingest_weather_months(self.tables.weather_lines, self.stations_flown, self.months)
+        return wx.ingest_weather_months(
+            self.tables.weather_lines,
+            self.stations_flown,
+            self.months,
+            stations_bound=self.row_count(STATION_HISTORY),
+        )
+
+    def row_count(self, name: str) -> int:
+        """Rows of an input table (answered from Parquet metadata)."""
+        if name not in self._counts:
+            self._counts[name] = self.tables.read(name).count()
+        return self._counts[name]
 
     @cached_property
     def aircraft(self) -> DataFrame:
@@ -88,7 +102,13 @@ class Study:
         flights = self.flights
         if month is not None:
             flights = flights.filter((F.col("year") == month[0]) & (F.col("month") == month[1]))
-        return en.enrich_flights(flights, self.weather, self.aircraft, keep=keep)
+        return en.enrich_flights(
+            flights,
+            self.weather,
+            self.aircraft,
+            keep=keep,
+            aircraft_bound=self.row_count(FAA_REGISTRY) + self.row_count(OPENSKY_REGISTRY),
+        )
 
     def scored_weather(self) -> DataFrame:
         return wx.score_weather(self.tables.weather_lines)

@@ -152,14 +152,16 @@ def score_candidates(texts: DataFrame, geo: DataFrame) -> DataFrame:
 def fuzzy_airport_candidates(texts: DataFrame, geo: DataFrame, *, limit: int = 25) -> DataFrame:
     """Best ``limit`` airports per look-up text by score, ties by file order.
 
-    ``geo`` must carry ``_file``/``_row`` (``build_airport_geo(keep_order=True)``).
+    Ties follow file order when ``geo`` carries ``_file``/``_row``
+    (``build_airport_geo(keep_order=True)``), else ``ident``.
     The row-number filter is planned as a window group limit, which trims each
     text's candidates before the shuffle.
     """
     scored = score_candidates(texts, geo)
     airports = geo.filter(F.col("municipality").isNotNull()).withColumn("city", search_text("municipality"))
     cand = scored.join(airports, "city", "inner")
-    w = Window.partitionBy("text").orderBy(F.desc("score"), "_file", "_row")
+    order = ["_file", "_row"] if "_row" in geo.columns else ["ident"]
+    w = Window.partitionBy("text").orderBy(F.desc("score"), *order)
     return (
         cand.select(
             "text",

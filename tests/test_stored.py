@@ -73,3 +73,26 @@ def test_quarantine_and_valid_rows_add_up(spark, folder):
     assert stored.count() == total
     assert stored.filter(F.col("status") == "valid").count() + bad.count() == total
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"date", "schedule", "airport"}
+
+
+def test_enrichment_month_by_month_equals_single_plan(spark, folder, monkeypatch):
+    from aerowx.operators import enrich as en
+    from aerowx.plans.study import Study
+
+    want = helpers.duckdb_views(folder).execute(duckdb_sql.ENRICH_FLIGHTS).fetchdf()
+    spark.catalog.clearCache()
+    monkeypatch.setattr(en, "WEATHER_BROADCAST_ROWS", 10)
+    study = Study(spark, folder)
+    assert not study._weather_fits()
+    assert helpers.diff(study.enriched.toPandas(), want) is None
+
+
+def test_enrichment_without_broadcast_equals_reference(spark, folder):
+    from aerowx.operators import enrich as en
+    from aerowx.plans.study import Study
+
+    study = Study(spark, folder)
+    out = en.enrich_flights(study.flights, study.weather, study.aircraft, weather_broadcast_rows=0,
+                            aircraft_broadcast_rows=0)
+    want = helpers.duckdb_views(folder).execute(duckdb_sql.ENRICH_FLIGHTS).fetchdf()
+    assert helpers.diff(out.toPandas(), want) is None

@@ -159,12 +159,14 @@ def ingest_weather_months(
     *,
     max_broadcast_rows: int = 1_000_000,
     stations_bound: int | None = None,
+    max_listed_files: int = 20_000,
 ) -> DataFrame:
     """Scored hourly weather of the given stations for the given months.
 
     ``stations`` holds the station code and IDs of every airport to cover.
-    Only the wanted station-year files are parsed: a semi-join on the file
-    name runs before the line split. The wanted-file table has one row per
+    Only the wanted station-year files are parsed: a file-name filter (a
+    pushed-down ``IN`` list when the station list is short, else a
+    broadcast semi-join) runs before the line split. The wanted-file table has one row per
     station and month, so it is broadcast when its counted size allows.
     Absent files and station-months without rows simply yield nothing.
     ``stations_bound`` is a proven maximum of station rows (the station list's
@@ -173,7 +175,14 @@ def ingest_weather_months(
     wanted = wanted_weather_files(stations, months)
     bound = None if stations_bound is None else stations_bound * len(months)
     hint = broadcaster(wanted, max_broadcast_rows, bound)
-    picked = spread(lines.join(hint(wanted.select("file_name")), "file_name", "left_semi"), [lines])
+    if bound is not None and bound <= max_listed_files:
+        # A short list of names becomes a filter the Parquet scan applies
+        # (row groups of other stations are skipped).
+        names = sorted({r.file_name for r in wanted.select("file_name").distinct().collect()})
+        picked = lines.filter(F.col("file_name").isin(names))
+    else:
+        picked = lines.join(hint(wanted.select("file_name")), "file_name", "left_semi")
+    picked = spread(picked, [lines])
     scored = score_lines(picked)
     return scored.join(
         hint(wanted.select("file_name", "year", "month", "station")),

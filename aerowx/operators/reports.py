@@ -154,8 +154,8 @@ def cancellation_rate(enriched: DataFrame, cancelled: str = "CANCELLED") -> Data
 def monthly_delay_report(enriched_month: DataFrame, airport: str | None, year: int, month: int) -> DataFrame:
     """Crosstab of one month with flights per flag and the month's adverse share.
 
-    The share is a grand total joined back as a single-row aggregate; it is
-    computed by the same scan as the crosstab.
+    The share comes from a window over the per-flag rows (at most two), so it
+    is computed by the same scan as the crosstab.
     """
     per_flag = enriched_month.groupBy("bad_wx_flag").agg(
         F.count_if(~_late()).alias("not_late"),
@@ -175,3 +175,21 @@ def monthly_delay_report(enriched_month: DataFrame, airport: str | None, year: i
         (F.col("not_late") + F.col("late")).alias("flights"),
         (F.lit(100.0) * bad / total).alias("bad_share_pct"),
     )
+
+
+def late_rate_by_weather_cause(flights: DataFrame, causes: DataFrame) -> DataFrame:
+    """Late rate by which tests made the origin hour adverse.
+
+    ``flights`` carry ``flight_date`` and ``hour``; ``causes`` is origin-side
+    weather with ``wind_bad``, ``precip_bad`` and ``sky_bad``. Flights with no
+    matching weather form the group where all three are null; repeated
+    weather hours multiply flights as in the enrichment.
+    """
+    wx = causes.select(
+        "flight_date", "hour", F.col("station").alias("ORIGIN"), "wind_bad", "precip_bad", "sky_bad"
+    )
+    joined = flights.join(wx, ["flight_date", "hour", "ORIGIN"], "left")
+    return joined.groupBy("wind_bad", "precip_bad", "sky_bad").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(_late()).alias("late"),
+    ).withColumn("late_rate", ratio(F.col("late"), F.col("rows")))

@@ -160,6 +160,7 @@ def ingest_weather_months(
     max_broadcast_rows: int = 1_000_000,
     stations_bound: int | None = None,
     max_listed_files: int = 20_000,
+    with_causes: bool = False,
 ) -> DataFrame:
     """Scored hourly weather of the given stations for the given months.
 
@@ -170,7 +171,8 @@ def ingest_weather_months(
     station and month, so it is broadcast when its counted size allows.
     Absent files and station-months without rows simply yield nothing.
     ``stations_bound`` is a proven maximum of station rows (the station list's
-    length), which spares counting the wanted files.
+    length), which spares counting the wanted files. ``with_causes`` adds the
+    three 0/1 tests behind the score (``wind_bad``, ``precip_bad``, ``sky_bad``).
     """
     wanted = wanted_weather_files(stations, months)
     bound = None if stations_bound is None else stations_bound * len(months)
@@ -184,6 +186,13 @@ def ingest_weather_months(
         picked = lines.join(hint(wanted.select("file_name")), "file_name", "left_semi")
     picked = spread(picked, [lines])
     scored = score_lines(picked)
+    causes = []
+    if with_causes:
+        causes = [
+            adverse_weather("wind_kt", F.lit(None), F.lit(None)).alias("wind_bad"),
+            adverse_weather(F.lit(None), "precip_1hr", F.lit(None)).alias("precip_bad"),
+            adverse_weather(F.lit(None), F.lit(None), "sky_code").alias("sky_bad"),
+        ]
     return scored.join(
         hint(wanted.select("file_name", "year", "month", "station")),
         ["file_name", "year", "month"],
@@ -194,4 +203,5 @@ def ingest_weather_months(
         "flight_date",
         F.col("obs_hour").alias("hour"),
         "wx_score",
+        *causes,
     )

@@ -106,7 +106,10 @@ scored AS (
          CAST((coalesce(CAST(wind AS DOUBLE) / 10.0 * 1.94384 > 30, false) OR coalesce(precip_1hr > 0, false)
                OR coalesce(sky_code >= 8, false)) AS TINYINT) AS wx_score,
          CAST((coalesce(wind > 30, false) OR coalesce(precip_1hr > 0, false)
-               OR coalesce(sky_code >= 8, false)) AS TINYINT) AS wx_score_legacy
+               OR coalesce(sky_code >= 8, false)) AS TINYINT) AS wx_score_legacy,
+         CAST(coalesce(CAST(wind AS DOUBLE) / 10.0 * 1.94384 > 30, false) AS TINYINT) AS wind_bad,
+         CAST(coalesce(precip_1hr > 0, false) AS TINYINT) AS precip_bad,
+         CAST(coalesce(sky_code >= 8, false) AS TINYINT) AS sky_bad
   FROM timed
 )"""
 
@@ -119,7 +122,7 @@ wanted AS (
   FROM sflown s, months m
 ),
 wxm AS (
-  SELECT w.station, s.ts_utc, s.flight_date, s.hour, s.wx_score
+  SELECT w.station, s.ts_utc, s.flight_date, s.hour, s.wx_score, s.wind_bad, s.precip_bad, s.sky_bad
   FROM scored s JOIN wanted w ON s.file_name = w.file_name AND s.y = w.year AND s.mo = w.month
 )"""
 
@@ -211,6 +214,7 @@ DELAY_CROSSTAB = _crosstab("")
 DELAY_CROSSTAB_BY_ORIGIN = _crosstab("ORIGIN")
 DELAY_CROSSTAB_BY_ROUTE = _crosstab("ORIGIN, DEST")
 DELAY_CROSSTAB_BY_CARRIER = _crosstab("OP_UNIQUE_CARRIER")
+DELAY_CROSSTAB_BY_DESTINATION = _crosstab("DEST")
 DELAY_CROSSTAB_BY_AIRCRAFT_MODEL = _crosstab("MANUFACTURER, MODEL")
 BAD_WEATHER_SHARE = f"""{_BASE}
 SELECT count(*) AS rows, count_if(bad_wx_flag = 1) AS bad_rows,
@@ -384,8 +388,16 @@ SELECT 'ATL' AS airport, 2023 AS year, 12 AS month, bad_wx_flag, count_if(NOT {_
        100.0 * (SELECT avg(bad_wx_flag) FROM enr) AS bad_share_pct
 FROM enr GROUP BY bad_wx_flag"""
 
+LATE_RATE_BY_WEATHER_CAUSE = f"""{_BASE}
+SELECT o.wind_bad, o.precip_bad, o.sky_bad, count(*) AS rows, count_if(coalesce(f.ARR_DELAY > 30, false)) AS late,
+       CAST(count_if(coalesce(f.ARR_DELAY > 30, false)) AS DOUBLE) / count(*) AS late_rate
+FROM flk f LEFT JOIN wxm o ON o.flight_date = f.flight_date AND o.hour = f.hour AND o.station = f.ORIGIN
+GROUP BY ALL"""
+
 # Statements by the name of the job they describe.
 BY_JOB = {
+    "delay_crosstab_by_destination": DELAY_CROSSTAB_BY_DESTINATION,
+    "late_rate_by_weather_cause": LATE_RATE_BY_WEATHER_CAUSE,
     "select_flight_source": SELECT_FLIGHT_SOURCE,
     "ingest_flight_months": INGEST_FLIGHT_MONTHS,
     "canonicalize_flights": CANONICALIZE_FLIGHTS,

@@ -159,6 +159,25 @@ def delay_crosstab_by_aircraft_model(spark: SparkSession, folder: str, months: M
     return rp.delay_crosstab(_enriched(spark, folder, months), by=["MANUFACTURER", "MODEL"])
 
 
+def delay_crosstab_by_destination(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Late and other arrivals per arrival airport and adverse-weather flag."""
+    return rp.delay_crosstab(_enriched(spark, folder, months), by=["DEST"])
+
+
+def late_rate_by_weather_cause(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Late rate of flights by the weather tests (wind, precipitation, sky)
+    that were met at the origin at the scheduled departure hour."""
+    from aerowx.operators.enrich import WEATHER_BROADCAST_ROWS, with_time_keys
+    from aerowx.operators.sizing import broadcaster
+
+    study = Study(spark, folder, months)
+    causes = wx.ingest_weather_months(
+        study.tables.weather_lines, study.stations_flown, study.months, with_causes=True
+    )
+    causes = broadcaster(causes, WEATHER_BROADCAST_ROWS)(causes)
+    return rp.late_rate_by_weather_cause(with_time_keys(study.flights), causes)
+
+
 def bad_weather_share(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     return rp.bad_weather_share(_enriched(spark, folder, months))
 

@@ -209,29 +209,53 @@ def weather_rule_comparison(scored_both: DataFrame) -> DataFrame:
     )
 
 
-def to_observation_sequence(scored: DataFrame) -> DataFrame:
+def to_observation_sequence(scored: DataFrame, partitions: int | None = None) -> DataFrame:
     """Number each station's rows from 1 in time order (then file, then line).
 
-    A single window over a whole station would sort all of a busy station's
-    rows in one task. Instead rows are counted per station hour, a running
-    offset is taken over those hourly counts (one row per station hour, a
-    bounded number per station), and each row adds its position among the
-    copies of its own hour. Rows without a valid time sort first.
+    The sort key ends in (file_name, line_no), which is unique, so range
+    partitioning on it spreads even one station hour with very many copies
+    over several tasks; no group is gathered in one task. Within a sorted
+    partition, ``monotonically_increasing_id`` counts up in key order, so a
+    row's position is its id minus the first id of its station in that
+    partition, plus the rows of that station in earlier partitions (a running
+    sum over a small table of per-partition counts). Rows without a valid
+    time sort first.
     """
-    keys = ["USAF", "WBAN", "ts_utc"]
-    hours = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("USAF", "WBAN").orderBy(F.col("ts_utc").asc_nulls_first())
-    offsets = hours.select(*keys, (F.sum("n").over(before) - F.col("n")).alias("base"))
-    within = Window.partitionBy(*keys).orderBy("file_name", "line_no")
-    numbered = scored.select(
-        "file_name", "line_no", *keys, F.row_number().over(within).alias("rn")
-    )
-    cond = [numbered[k].eqNullSafe(offsets[k]) for k in keys]
-    return numbered.join(offsets, cond, "inner").select(
-        numbered.file_name,
-        numbered.line_no,
-        numbered.USAF,
-        numbered.WBAN,
-        numbered.ts_utc,
-        (offsets["base"] + numbered["rn"]).cast("bigint").alias("seq"),
+    keys = [
+        F.col("USAF").asc_nulls_first(),
+        F.col("WBAN").asc_nulls_first(),
+        F.col("ts_utc").asc_nulls_first(),
+        F.col("file_name").asc_nulls_first(),
+        F.col("line_no").asc_nulls_first(),
+    ]
+    n = partitions or scored.sparkSession.sparkContext.defaultParallelism
+    ordered = (
+        scored.select("file_name", "line_no", "USAF", "WBAN", "ts_utc")
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_id"))
+    )
+    station = ["USAF", "WBAN"]
+    blocks = ordered.groupBy("_pid", *station).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy(*station).orderBy("_pid")
+    blocks = blocks.select(
+        F.col("_pid").alias("_bpid"),
+        F.col("USAF").alias("_busaf"),
+        F.col("WBAN").alias("_bwban"),
+        "_first",
+        (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"),
+    )
+    cond = (
+        (F.col("_pid") == F.col("_bpid"))
+        & F.col("USAF").eqNullSafe(F.col("_busaf"))
+        & F.col("WBAN").eqNullSafe(F.col("_bwban"))
+    )
+    blocks = F.broadcast(blocks) if n <= 100_000 else blocks
+    return ordered.join(blocks, cond, "inner").select(
+        "file_name",
+        "line_no",
+        "USAF",
+        "WBAN",
+        "ts_utc",
+        (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)).cast("bigint").alias("seq"),
     )

@@ -139,6 +139,8 @@ def wanted_weather_files(stations: DataFrame, months: Sequence[tuple[int, int]])
     literal list, expanded with a generator rather than a join.
     """
     ym = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in months])
+    if not months:
+        ym = F.array().cast("array<struct<year:int,month:int>>")
     return (
         stations.select("IATA", "USAF", "WBAN", F.explode(ym).alias("ym"))
         .select(
@@ -205,3 +207,9 @@ def ingest_weather_months(
         "wx_score",
         *causes,
     )
+
+
+def sort_weather(weather: DataFrame) -> DataFrame:
+    """Observations ordered by station and time, for callers that need the
+    series in order (the joins do not)."""
+    return weather.orderBy("station", "ts_utc")

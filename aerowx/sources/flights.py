@@ -80,6 +80,12 @@ def _resolve(columns: Sequence[str], fields: dict[str, list[str]]) -> tuple[dict
     return found, missing
 
 
+def normalize_headers(df: DataFrame, case: str = "upper") -> DataFrame:
+    """Column names trimmed and upper- (or lower-) cased."""
+    fold = str.upper if case == "upper" else str.lower
+    return df.toDF(*[fold(c.strip()) for c in df.columns])
+
+
 def missing_fields(layout: DataFrame) -> list[str]:
     return _resolve(layout.columns, CANONICAL_FIELDS)[1]
 

@@ -94,3 +94,21 @@ def test_flight_scan_reads_only_needed_columns(spark):
 def test_airport_plans_have_no_cartesian_product(spark, name):
     plan = _plan(getattr(jobs, name)(spark, helpers.scale_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_observation_numbering_splits_a_hot_station_hour(spark):
+    from aerowx.operators.quality import to_observation_sequence
+
+    # Invented rows: one station hour repeated many times, other hours sparse,
+    # a second station, and a row without a valid time.
+    rows = [("000001-00001-2023.gz", i, 1, 1, "2023-12-01 05:00:00") for i in range(3000)]
+    rows += [("000001-00001-2023.gz", 5000 + h, 1, 1, f"2023-12-01 {h:02d}:00:00") for h in range(24)]
+    rows += [("000002-00002-2023.gz", 1, 2, 2, "2023-12-02 00:00:00"), ("000001-00001-2024.gz", 1, 1, 1, None)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, USAF int, WBAN int, ts string").select(
+        "file_name", "line_no", "USAF", "WBAN", F.to_timestamp("ts").alias("ts_utc"))
+    got = to_observation_sequence(df, partitions=7).toPandas()
+    ref = df.toPandas().sort_values(["USAF", "WBAN", "ts_utc", "file_name", "line_no"], na_position="first")
+    ref["seq"] = ref.groupby(["USAF", "WBAN"]).cumcount() + 1
+    key = ["file_name", "line_no"]
+    merged = got.merge(ref[key + ["seq"]], on=key, suffixes=("", "_ref"))
+    assert len(merged) == len(ref) and (merged.seq == merged.seq_ref).all()

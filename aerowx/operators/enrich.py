@@ -2,8 +2,9 @@
 
 Flights meet hourly weather on (flight date, scheduled departure hour, airport
 code): once at the origin and once at the destination, both at the departure
-date and hour. The schedule is local time and the weather UTC; like the
-original study, no time zone correction is made. A flight gets one row per
+date and hour. The schedule is local time and the weather UTC; by design of
+the study no time zone correction is made, so results are comparable across
+runs and months. A flight gets one row per
 matching pair of weather rows, so repeated weather hours multiply it.
 
 Join strategy: weather and the aircraft lookup are dimension tables. Each is

@@ -21,7 +21,7 @@ from aerowx.operators import weather as wx
 from aerowx.operators.sizing import fits, spread
 from aerowx.sources.archives import ArchivePlan, Month, plan_archives
 from aerowx.sources.flights import canonicalize_flights, ingest_flight_months
-from aerowx.sources.tables import FAA_REGISTRY, OPENSKY_REGISTRY, STATION_HISTORY, Tables
+from aerowx.sources.tables import FAA_REGISTRY, OPENSKY_REGISTRY, STATION_HISTORY, WEATHER_LINES, Tables
 
 
 class Study:
@@ -113,7 +113,18 @@ class Study:
         dates = [r.d for r in en.with_time_keys(flights).select(F.col("flight_date").alias("d")).distinct().collect()]
         return self.weather.filter(F.col("flight_date").isin([d for d in dates if d is not None]))
 
+    @cached_property
+    def weather_bound(self) -> int:
+        """Proven maximum of weather rows: every row is a line of a wanted
+        station file, repeated once per airport code sharing that station."""
+        share = (
+            self.station_map.groupBy("USAF", "WBAN").count().agg(F.max("count").alias("m")).first().m or 0
+        )
+        return self.row_count(WEATHER_LINES) * share
+
     def _weather_fits(self) -> bool:
+        if self.weather_bound <= en.WEATHER_BROADCAST_ROWS:
+            return True
         wx_rows = self.weather.select("station", "flight_date", "hour", "wx_score")
         return fits(wx_rows, en.WEATHER_BROADCAST_ROWS)
 
@@ -142,6 +153,7 @@ class Study:
             weather,
             self.aircraft,
             keep=keep,
+            weather_bound=self.weather_bound,
             aircraft_bound=self.row_count(FAA_REGISTRY) + self.row_count(OPENSKY_REGISTRY),
         )
 

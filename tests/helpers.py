@@ -69,13 +69,13 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in sub.itertuples(index=False, name=None))
 
 
-def diff(spark_pdf: pd.DataFrame, oracle_pdf: pd.DataFrame) -> str | None:
+def diff(spark_pdf: pd.DataFrame, expected_pdf: pd.DataFrame) -> str | None:
     """None when both hold the same multiset of rows, else a short report."""
-    cols = list(oracle_pdf.columns)
+    cols = list(expected_pdf.columns)
     missing = [c for c in cols if c not in spark_pdf.columns]
     if missing:
         return f"columns missing from result: {missing}; result has {list(spark_pdf.columns)}"
-    a, b = rows_of(spark_pdf, cols), rows_of(oracle_pdf, cols)
+    a, b = rows_of(spark_pdf, cols), rows_of(expected_pdf, cols)
     if a == b:
         return None
     extra, lack = a - b, b - a

@@ -41,18 +41,24 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     return (F.broadcast(df) if small else df), small
 
 
+# Most partitions one input split is spread over.
+SPREAD_PER_SPLIT = 32
+
+
 def spread(df: DataFrame, scans: list[DataFrame] | None = None) -> DataFrame:
     """Round-robin ``df`` over all cores when its input has fewer splits than cores.
 
     Small inputs read as a few large splits would leave most cores idle for
     the per-row parsing that follows. Large inputs already have far more
     splits than cores (input size / split size), so they pass unchanged and
-    no shuffle is added. ``scans`` are the plain file scans ``df`` reads;
+    no shuffle is added; a split is spread over at most ``SPREAD_PER_SPLIT``
+    partitions, so a large cluster reading one small input does not start
+    thousands of tiny tasks. ``scans`` are the plain file scans ``df`` reads;
     their split count is known from file listing alone, whereas asking a plan
     with exchanges for its partitions would run those exchanges.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = sum(s.rdd.getNumPartitions() for s in (scans if scans is not None else [df]))
     if splits < cores:
-        return df.repartition(cores)
+        return df.repartition(min(cores, max(1, splits) * SPREAD_PER_SPLIT))
     return df

@@ -176,7 +176,9 @@ def ingest_weather_months(
     length), which spares counting the wanted files. ``with_causes`` adds the
     three 0/1 tests behind the score (``wind_bad``, ``precip_bad``, ``sky_bad``).
     """
-    wanted = wanted_weather_files(stations, months)
+    # Cached: deriving it takes a pass over the flights (to find the flown
+    # airports), which the later join on it must not repeat.
+    wanted = wanted_weather_files(stations, months).cache()
     bound = None if stations_bound is None else stations_bound * len(months)
     hint = broadcaster(wanted, max_broadcast_rows, bound)
     if bound is not None and bound <= max_listed_files:

@@ -163,6 +163,7 @@ def ingest_weather_months(
     stations_bound: int | None = None,
     max_listed_files: int = 20_000,
     with_causes: bool = False,
+    with_month: bool = False,
 ) -> DataFrame:
     """Scored hourly weather of the given stations for the given months.
 
@@ -174,7 +175,8 @@ def ingest_weather_months(
     Absent files and station-months without rows simply yield nothing.
     ``stations_bound`` is a proven maximum of station rows (the station list's
     length), which spares counting the wanted files. ``with_causes`` adds the
-    three 0/1 tests behind the score (``wind_bad``, ``precip_bad``, ``sky_bad``).
+    three 0/1 tests behind the score (``wind_bad``, ``precip_bad``, ``sky_bad``);
+    ``with_month`` keeps the requested ``year`` and ``month`` of each row.
     """
     # Cached: deriving it takes a pass over the flights (to find the flown
     # airports), which the later join on it must not repeat.
@@ -208,6 +210,7 @@ def ingest_weather_months(
         F.col("obs_hour").alias("hour"),
         "wx_score",
         *causes,
+        *(["year", "month"] if with_month else []),
     )
 
 

@@ -246,6 +246,10 @@ def weather_join_fanout(spark: SparkSession, folder: str, months: Months = None)
     )
 
 
+def _zero(c: str):
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+
 def ingest_coverage(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Per requested month: flight rows, weather rows, flown airports with a
     station and those whose weather was found that month."""
@@ -259,26 +263,25 @@ def ingest_coverage(spark: SparkSession, folder: str, months: Months = None) ->
         .distinct()
         .join(study.station_map.select("IATA"), "IATA", "left_semi")
     )
-    w = study.weather.select(
-        F.col("station").alias("IATA"), F.year("ts_utc").alias("wy"), F.month("ts_utc").alias("wm")
-    )
-    # Weather rows are counted per requested month: the ingest keeps rows whose
-    # parsed year and month equal the month, so ts year/month identify it.
-    weather_rows = w.groupBy(F.col("wy").alias("year"), F.col("wm").alias("month")).agg(
-        F.count(F.lit(1)).alias("weather_rows")
-    )
-    found = w.select("IATA", F.col("wy").alias("year"), F.col("wm").alias("month")).distinct()
+    w = wx.ingest_weather_months(
+        study.tables.weather_lines, study.stations_flown, study.months, with_month=True
+    ).select(F.col("station").alias("IATA"), "year", "month")
+    weather_rows = w.groupBy("year", "month").agg(F.count(F.lit(1)).alias("weather_rows"))
+    found = w.distinct()
     cov = codes.groupBy("year", "month").agg(F.count(F.lit(1)).alias("airports_with_station"))
     hit = codes.join(found, ["IATA", "year", "month"], "left_semi").groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("airports_with_weather")
     )
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     return (
         req.join(flight_rows, ["year", "month"], "left")
         .join(weather_rows, ["year", "month"], "left")
         .join(cov, ["year", "month"], "left")
         .join(hit, ["year", "month"], "left")
-        .select("year", "month", z("flight_rows"), z("weather_rows"), z("airports_with_station"), z("airports_with_weather"))
+        .select(
+            "year",
+            "month",
+            *[_zero(c) for c in ("flight_rows", "weather_rows", "airports_with_station", "airports_with_weather")],
+        )
     )
 
 

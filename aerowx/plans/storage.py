@@ -18,8 +18,14 @@ from pyspark.sql.utils import AnalysisException
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for stored tables.
+
+    The configured ``spark.checkpoint.dir`` comes first: it is stable across
+    applications, whereas the context's checkpoint directory ends in a
+    per-application folder, and stored tables must outlive one run.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a shared folder before running stored jobs")

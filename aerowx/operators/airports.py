@@ -37,8 +37,11 @@ def with_file_order(df: DataFrame) -> DataFrame:
     """Add the row's position in its source file (``_file``, ``_row``).
 
     Taken from the Parquet scan's metadata, so it is stable across runs and
-    partitionings and survives later shuffles.
+    partitionings and survives later shuffles. Rows read from text files
+    already carry ``line_no``, which is used instead.
     """
+    if "line_no" in df.columns:
+        return df.select("*", F.lit("").alias("_file"), F.col("line_no").alias("_row"))
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 

@@ -119,3 +119,19 @@ def test_plan_archives_fails_naming_each_unusable_month(spark):
     with pytest.raises(RuntimeError) as err:
         plan_archives(archives, [(2023, 11), (2023, 12), (2025, 5)])
     assert "2023-11" in str(err.value) and "2025-05" in str(err.value) and "2023-12" not in str(err.value)
+
+
+def test_airports_from_csv_keep_file_order_for_ties(spark, scratch_dir):
+    from aerowx.operators import airports as ap
+
+    # Invented airports: two fields in one city, so the look-up ties.
+    path = os.path.join(scratch_dir, "codes.csv")
+    with open(path, "w") as f:
+        f.write("ident,type,name,municipality,iso_country,iata_code,coordinates\n")
+        f.write('B2,large_airport,Second,Twin Falls,US,TWB,"-114.4, 42.5"\n')
+        f.write('A1,large_airport,First,Twin Falls,US,TWA,"-114.5, 42.4"\n')
+    geo = ap.build_airport_geo(files.scan_airports(spark, path), keep_order=True)
+    q = spark.createDataFrame([(1, "twin falls", None, None, None)],
+                              "query_id long, query string, pick int, lat double, lon double")
+    top = [r.iata_code for r in ap.top_airport_matches(q, geo).orderBy("rank").collect()]
+    assert top == ["TWB", "TWA"]

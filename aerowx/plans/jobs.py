@@ -74,14 +74,25 @@ def ingest_weather_months(spark: SparkSession, folder: str, months: Months = Non
 
 
 def weather_file_manifest(spark: SparkSession, folder: str, years: Iterable[int] = (2023, 2024)) -> DataFrame:
-    """Expected station-year file per mapped station and whether it has lines."""
+    """Expected station-year file per mapped station and whether it has lines.
+
+    The expected names (mapped stations x years, a bounded list) are pushed
+    into the weather scan as an ``IN`` filter, so only their row groups are
+    read to test presence.
+    """
     t = Tables(spark, folder)
     smap = st.build_station_map(t.station_history)
     yrs = F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year")
     want = smap.select("IATA", "USAF", "WBAN", yrs).withColumn(
         "file_name", wx.station_file_name(F.col("USAF"), F.col("WBAN"), F.col("year"))
+    ).cache()
+    names = sorted({r.file_name for r in want.select("file_name").distinct().collect()})
+    present = (
+        t.weather_lines.filter(F.col("file_name").isin(names))
+        .select("file_name")
+        .distinct()
+        .withColumn("present", F.lit(True))
     )
-    present = t.weather_lines.select("file_name").distinct().withColumn("present", F.lit(True))
     return want.join(present, "file_name", "left").select(
         "IATA", "year", "USAF", "WBAN", "file_name", F.coalesce("present", F.lit(False)).alias("present")
     )

@@ -237,8 +237,8 @@ def cancellation_rate_by_weather(spark: SparkSession, folder: str, months: Month
 
 def weather_join_fanout(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Per month: flight rows, enriched rows and the extra rows repeated
-    weather hours create. Both counts come from one pass over the enriched
-    rows: each flight row carries a row id, and its copies are counted."""
+    weather hours create. Each count is one aggregation combined map-side;
+    requested months without rows report zeros."""
     study = Study(spark, folder, months)
     e = study.enriched
     flights = study.flights.groupBy("year", "month").agg(F.count(F.lit(1)).alias("flight_rows"))

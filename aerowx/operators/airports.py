@@ -10,8 +10,9 @@ look-up with every city. City trigrams form a small table keyed by trigram
 look-up text joins it on its own trigrams, which yields exactly the cities
 that share at least one trigram. A city sharing none scores 0 and is never a
 candidate. Candidates are scored natively: the best of the edit-distance
-similarity and 0.9 x the share of the look-up's trigrams found in the city
-(a partial-match term, so "new" ranks "new ulfencal city" high).
+similarity, 0.95 x the same over word-sorted text (so word order matters
+little) and 0.9 x the share of the look-up's trigrams found in the city (a
+partial-match term, so "new" ranks "new ulfencal city" high).
 """
 
 from __future__ import annotations
@@ -148,8 +149,16 @@ def score_candidates(texts: DataFrame, geo: DataFrame) -> DataFrame:
     )
     longer = F.greatest(F.length("text"), F.length("city"))
     edit = F.lit(1.0) - F.levenshtein("text", "city") / longer
+    a, b = _word_sorted(F.col("text")), _word_sorted(F.col("city"))
+    reordered = F.lit(0.95) * (F.lit(1.0) - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b)))
     partial = F.lit(0.9) * F.col("shared") / F.col("text_grams")
-    return shared.select("text", "city", (F.lit(100.0) * F.greatest(edit, partial)).alias("score"))
+    return shared.select("text", "city", (F.lit(100.0) * F.greatest(edit, reordered, partial)).alias("score"))
+
+
+def _word_sorted(c: Column) -> Column:
+    """Words of the text in sorted order, single-spaced (word order ignored)."""
+    words = F.filter(F.split(c, r"\s+"), lambda w: w != "")
+    return F.array_join(F.array_sort(words), " ")
 
 
 def fuzzy_airport_candidates(texts: DataFrame, geo: DataFrame, *, limit: int = 25) -> DataFrame:

@@ -3,6 +3,7 @@ candidates against an all-pairs computation of the same score, picks."""
 
 import math
 import os
+import re
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -68,12 +69,26 @@ def _lev(a, b):
     return prev[-1]
 
 
+def _sorted_words(s):
+    return " ".join(sorted(w for w in re.split(r"\s+", s) if w))
+
+
 def _score(q, c):
     shared = len(_grams(q) & _grams(c))
     if not shared:
         return None
     edit = 1 - _lev(q, c) / max(len(q), len(c))
-    return 100 * max(edit, 0.9 * shared / len(_grams(q)))
+    a, b = _sorted_words(q), _sorted_words(c)
+    reordered = 0.95 * (1 - _lev(a, b) / max(len(a), len(b)))
+    return 100 * max(edit, reordered, 0.9 * shared / len(_grams(q)))
+
+
+def test_word_order_scores_high(spark):
+    geo = _geo(spark)
+    q = spark.createDataFrame([(1, "2 0 city", None, None, None)],
+                              "query_id long, query string, pick int, lat double, lon double")
+    top = ap.top_airport_matches(q, geo, k=1).first()
+    assert top.municipality == "City 0 2" and top.score == pytest.approx(95.0)
 
 
 def test_fuzzy_candidates_equal_all_pairs_scoring(spark):

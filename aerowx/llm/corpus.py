@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowx.plans.storage import checkpoint_root
@@ -19,3 +22,10 @@ def settled(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def slices(batches: Iterable[pd.Series | pd.DataFrame], rows: int = 500) -> Iterator[pd.Series | pd.DataFrame]:
+    """Batches in smaller pieces, for functions whose results are larger than their input."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.llm.components import connected_components
-from aerowx.llm.corpus import documents, settled
+from aerowx.llm.corpus import documents, settled, slices
 from aerowx.llm.hashing import ngrams, word_hashes
 
 WORDS = 5
@@ -200,7 +200,7 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     wanted = _clusters(classes, threshold).join(classes.drop("signature"), "code")
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.assign(shingles=[shingles(t).tobytes() for t in batch.pop("text")])
 
     sets = settled(

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from aerowx.llm.corpus import documents
+from aerowx.llm.corpus import documents, slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -32,7 +32,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r""" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 
 #: A worker remembers encoded pre-tokens up to this many characters in all.
-REMEMBERED_CHARS = 6_000_000
+REMEMBERED_CHARS = 1_500_000
 
 _AS_CHARS = {b: 256 + b for b in range(256)}
 
@@ -115,7 +115,7 @@ def encoder(tokens: list[bytes]) -> Callable[[str], Column]:
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = _encoder(model)
-        for batch in texts:
+        for batch in slices(texts):
             yield pd.Series([bpe.encode(t) for t in batch], dtype=object)
 
     return encode
@@ -126,7 +126,7 @@ def decoder(tokens: list[bytes]) -> Callable[[str], Column]:
 
     @F.pandas_udf("binary")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in ids:
+        for batch in slices(ids):
             yield pd.Series(
                 [b"" if row is None else b"".join(map(tokens.__getitem__, row.tolist())) for row in batch], dtype=object
             )

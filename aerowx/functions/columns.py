@@ -31,6 +31,9 @@ def col(c: str | Column) -> Column:
 # vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# Casts alone also read endings such as the d of ``5d``.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
@@ -38,8 +41,8 @@ def strip_space(c: str | Column) -> Column:
 
 
 def to_number(c: str | Column) -> Column:
-    """Read text as a double; null when it is not a finite number."""
-    d = col(c).try_cast("double")
+    """Read text as a double; null when it is not a finite decimal number."""
+    d = F.when(col(c).cast("string").rlike(NUMBER), col(c).try_cast("double"))
     return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
 
 

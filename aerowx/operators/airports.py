@@ -4,15 +4,13 @@ Look-ups are free-form: a 3-letter IATA code, a 4-letter ICAO code or city
 text. Codes are taken as they are; city text is matched against airport
 municipalities.
 
-Fuzzy matching uses a character-trigram index instead of comparing every
-look-up with every city. City trigrams form a small table keyed by trigram
-(cities are a bounded dimension, broadcast after a size check); each distinct
-look-up text joins it on its own trigrams, which yields exactly the cities
-that share at least one trigram. A city sharing none scores 0 and is never a
-candidate. Candidates are scored natively: the best of the edit-distance
-similarity, 0.95 x the same over word-sorted text (so word order matters
-little) and 0.9 x the share of the look-up's trigrams found in the city (a
-partial-match term, so "new" ranks "new ulfencal city" high).
+Fuzzy matching scores every look-up text against every city, so no city is
+left out. The cities lie in blocks of bounded size; a text meets each block
+once and takes only the block's best cities along, so pairs are never rows.
+The score is the best of the edit-distance similarity, 0.95 x the same over
+word-sorted text (so word order matters little) and 0.9 x the share of the
+look-up's trigrams found in the city (a partial-match term, so "new" ranks
+"new ulfencal city" high).
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from aerowx.operators.sizing import broadcaster
 
 GEO_TYPES = ("large_airport", "medium_airport")
 GEO_COLUMNS = ["ident", "iata_code", "name", "municipality", "iso_country", "latitude", "longitude"]
-CITY_INDEX_BROADCAST_ROWS = 5_000_000
+CITY_BLOCK = 1000
 AIRPORT_BROADCAST_ROWS = 1_000_000
 
 
@@ -93,20 +91,20 @@ def airport_code_collisions(geo: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- tokens ---
 
 
-def classify_airport_tokens(queries: DataFrame) -> DataFrame:
-    """Token kind ('icao', 'iata' or 'text') and derived code per look-up."""
+def token_columns() -> list[Column]:
+    """The trimmed look-up ``token``, its ``kind`` and the ``code`` it stands for."""
     token = strip_space("query")
     up = F.upper(token)
     icao = token.rlike(r"^\p{L}{4}$")
     iata = token.rlike(r"^\p{L}{3}$")
     code = F.when(icao, F.regexp_replace(up, r"^K", "")).when(iata, up)
     kind = F.when(icao, F.lit("icao")).when(iata, F.lit("iata")).otherwise(F.lit("text"))
-    return queries.select(
-        F.col("query_id").cast("bigint").alias("query_id"),
-        token.alias("token"),
-        kind.alias("kind"),
-        code.alias("code"),
-    )
+    return [token.alias("token"), kind.alias("kind"), code.alias("code")]
+
+
+def classify_airport_tokens(queries: DataFrame) -> DataFrame:
+    """Token kind ('icao', 'iata' or 'text') and derived code per look-up."""
+    return queries.select(F.col("query_id").cast("bigint").alias("query_id"), *token_columns())
 
 
 # ------------------------------------------------------------- fuzzy -----
@@ -125,34 +123,34 @@ def trigrams(c: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(padded, i, 3)))
 
 
-def city_index(geo: DataFrame) -> DataFrame:
-    """(gram, city, city_grams) for each distinct non-null municipality text."""
-    cities = geo.filter(F.col("municipality").isNotNull()).select(search_text("municipality").alias("city")).distinct()
-    return cities.select(
-        "city", F.size(trigrams(F.col("city"))).alias("city_grams"), F.explode(trigrams(F.col("city"))).alias("gram")
+def best_cities(texts: DataFrame, cities: DataFrame, limit: int) -> DataFrame:
+    """(text, city, score) of the ``limit`` best cities of each block of cities per text.
+
+    ``texts`` has ``text`` (trimmed and lower-cased), ``cities`` has ``city`` and
+    ``first``, which decides ties.
+    """
+    blocks = max(1, math.ceil(cities.count() / CITY_BLOCK))
+    city = F.struct("city", "first", _word_sorted(F.col("city")).alias("words"), trigrams(F.col("city")).alias("grams"))
+    blocked = cities.groupBy(F.pmod(F.xxhash64("city"), F.lit(blocks)).alias("block")).agg(F.collect_list(city).alias("cities"))
+    asked = (
+        texts.select("text").distinct().filter(F.length("text") > 0)
+        .select("text", _word_sorted(F.col("text")).alias("words"), trigrams(F.col("text")).alias("grams"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     )
 
+    def alike(a: Column, b: Column) -> Column:
+        return F.lit(1.0) - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b))
 
-def score_candidates(texts: DataFrame, geo: DataFrame) -> DataFrame:
-    """(text, city, score) for every city sharing a trigram with a look-up text.
+    def scored(c: Column) -> Column:
+        partial = F.lit(0.9) * F.size(F.array_intersect("grams", c["grams"])) / F.size("grams")
+        best = F.greatest(alike(F.col("text"), c["city"]), F.lit(0.95) * alike(F.col("words"), c["words"]), partial)
+        return F.struct((F.lit(-100.0) * best).alias("below"), c["first"].alias("first"), c["city"].alias("city"))
 
-    ``texts`` has a column ``text`` (already trimmed and lower-cased).
-    """
-    idx = city_index(geo)
-    idx = broadcaster(idx, CITY_INDEX_BROADCAST_ROWS)(idx)
-    q = texts.select("text").distinct().filter(F.length("text") > 0)
-    q = q.select("text", F.size(trigrams(F.col("text"))).alias("text_grams"), F.explode(trigrams(F.col("text"))).alias("gram"))
-    shared = (
-        q.join(idx, "gram", "inner")
-        .groupBy("text", "city")
-        .agg(F.count(F.lit(1)).alias("shared"), F.first("text_grams").alias("text_grams"))
+    top = F.slice(F.array_sort(F.transform("cities", scored)), 1, limit)
+    return (
+        asked.join(blocked, "block").select("text", F.explode(top).alias("c"))
+        .select("text", "c.city", (-F.col("c.below")).alias("score"))
     )
-    longer = F.greatest(F.length("text"), F.length("city"))
-    edit = F.lit(1.0) - F.levenshtein("text", "city") / longer
-    a, b = _word_sorted(F.col("text")), _word_sorted(F.col("city"))
-    reordered = F.lit(0.95) * (F.lit(1.0) - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b)))
-    partial = F.lit(0.9) * F.col("shared") / F.col("text_grams")
-    return shared.select("text", "city", (F.lit(100.0) * F.greatest(edit, reordered, partial)).alias("score"))
 
 
 def _word_sorted(c: Column) -> Column:
@@ -169,10 +167,11 @@ def fuzzy_airport_candidates(texts: DataFrame, geo: DataFrame, *, limit: int = 2
     The row-number filter is planned as a window group limit, which trims each
     text's candidates before the shuffle.
     """
-    scored = score_candidates(texts, geo)
-    airports = geo.filter(F.col("municipality").isNotNull()).withColumn("city", search_text("municipality"))
-    cand = scored.join(airports, "city", "inner")
     order = ["_file", "_row"] if "_row" in geo.columns else ["ident"]
+    airports = geo.filter(F.col("municipality").isNotNull()).withColumn("city", search_text("municipality"))
+    # The best airports lie in the best cities, ties by a city's first airport.
+    cities = airports.groupBy("city").agg(F.min(F.struct(*order)).alias("first"))
+    cand = best_cities(texts, cities, limit).join(airports, "city", "inner")
     w = Window.partitionBy("text").orderBy(F.desc("score"), *order)
     return (
         cand.select(
@@ -191,17 +190,14 @@ def fuzzy_airport_candidates(texts: DataFrame, geo: DataFrame, *, limit: int = 2
 
 
 def lookups(queries: DataFrame) -> DataFrame:
-    """Look-ups with their token kind, code and compared text."""
-    kinds = classify_airport_tokens(queries)
-    return (
-        queries.select(
-            F.col("query_id").cast("bigint").alias("query_id"),
-            F.col("pick").cast("int").alias("pick"),
-            F.col("lat").cast("double").alias("lat"),
-            F.col("lon").cast("double").alias("lon"),
-            search_text("query").alias("text"),
-        )
-        .join(kinds, "query_id")
+    """Look-ups with their token kind, code, compared text, pick and location."""
+    return queries.select(
+        F.col("query_id").cast("bigint").alias("query_id"),
+        F.col("pick").cast("int").alias("pick"),
+        F.col("lat").cast("double").alias("lat"),
+        F.col("lon").cast("double").alias("lon"),
+        search_text("query").alias("text"),
+        *token_columns(),
     )
 
 
@@ -278,7 +274,6 @@ def nearest_airports_to_point(
     *,
     k: int = 5,
     band_deg: float = 1.0,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """The ``k`` nearest airports to each located look-up, exactly.
 
@@ -303,7 +298,7 @@ def nearest_airports_to_point(
     results: list[DataFrame] = []
     pending = pts
     width = 1
-    for _ in range(max_rounds):
+    while pending is not None:
         full = 2 * width + 1 >= 2 * n_bands
         b = _band(F.col("lat"), band_deg)
         probe = pending.withColumn("qband", b).withColumn(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowx.functions.columns import normalize_tail, parse_flight_date, strip_space, to_number
+from aerowx.plans.storage import settled
 from aerowx.sources.flights import FLIGHT_COLUMNS
 
 
@@ -97,14 +98,15 @@ def late_archive_rows(flights: DataFrame) -> DataFrame:
 def unmatched_tails_report(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Per carrier: rows with no tail, with a tail missing from the lookup, matched."""
     tails = aircraft.select(F.col("TAIL_NUM").alias("TAIL_STD"), F.lit(True).alias("_hit"))
-    t = flights.select("OP_UNIQUE_CARRIER", normalize_tail("TAIL_NUM").alias("TAIL_STD"))
+    t = flights.groupBy("OP_UNIQUE_CARRIER", normalize_tail("TAIL_NUM").alias("TAIL_STD")).agg(F.count("*").alias("_n"))
     joined = t.join(tails, "TAIL_STD", "left")
+    rows = lambda test: F.sum(F.when(test, F.col("_n")).otherwise(0))
     none = F.col("TAIL_STD").isNull() | (F.col("TAIL_STD") == "")
     return joined.groupBy("OP_UNIQUE_CARRIER").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(none).alias("no_tail"),
-        F.count_if(~none & F.col("_hit").isNull()).alias("unmatched"),
-        F.count_if(~none & F.col("_hit").isNotNull()).alias("matched"),
+        F.sum("_n").alias("rows"),
+        rows(none).alias("no_tail"),
+        rows(~none & F.col("_hit").isNull()).alias("unmatched"),
+        rows(~none & F.col("_hit").isNotNull()).alias("matched"),
     )
 
 
@@ -112,7 +114,8 @@ def unmatched_tails_report(flights: DataFrame, aircraft: DataFrame) -> DataFrame
 
 
 def _ym(df: DataFrame) -> DataFrame:
-    return df.withColumn("year", F.year("ts_utc")).withColumn("month", F.month("ts_utc"))
+    """Adds the UTC year and month; the date of a row is in UTC whatever the session's time zone."""
+    return df.withColumn("year", F.year("flight_date")).withColumn("month", F.month("flight_date"))
 
 
 def station_month_weather_summary(scored: DataFrame) -> DataFrame:
@@ -218,8 +221,9 @@ def to_observation_sequence(scored: DataFrame, partitions: int | None = None) ->
     partition, ``monotonically_increasing_id`` counts up in key order, so a
     row's position is its id minus the first id of its station in that
     partition, plus the rows of that station in earlier partitions (a running
-    sum over a small table of per-partition counts). Rows without a valid
-    time sort first.
+    sum over a small table of per-partition counts). Both sides read the sorted
+    rows from one checkpoint, since a second sort might cut the ranges elsewhere.
+    Rows without a valid time sort first.
     """
     keys = [
         F.col("USAF").asc_nulls_first(),
@@ -228,8 +232,8 @@ def to_observation_sequence(scored: DataFrame, partitions: int | None = None) ->
         F.col("file_name").asc_nulls_first(),
         F.col("line_no").asc_nulls_first(),
     ]
-    n = partitions or scored.sparkSession.sparkContext.defaultParallelism
-    ordered = (
+    n = partitions or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = settled(
         scored.select("file_name", "line_no", "USAF", "WBAN", "ts_utc")
         .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

@@ -19,33 +19,33 @@ from pyspark.sql import functions as F
 from aerowx.functions.columns import is_late
 from aerowx.sources.flights import FLIGHT_COLUMNS
 
-CATEGORIES = ["OP_UNIQUE_CARRIER", "ORIGIN", "DEST", "TYPECODE", "hour_key"]
+CATEGORIES = ["OP_UNIQUE_CARRIER", "ORIGIN", "DEST", "MANUFACTURER", "MODEL", "hour_key"]
 HOLDOUT_PERCENT = 20
 
 
 def model_frame(enriched: DataFrame) -> DataFrame:
-    """Label, split bucket and raw features of each enriched row."""
+    """Label (null without an arrival), split bucket and raw features of each enriched row."""
     return enriched.select(
         "TAIL_STD",
-        *[c for c in CATEGORIES if c != "hour_key" and c != "TYPECODE"],
-        F.coalesce(F.col("TYPECODE"), F.lit("?")).alias("TYPECODE"),
+        *[c for c in CATEGORIES if c not in ("hour_key", "MODEL")],
+        F.coalesce(F.col("MODEL"), F.lit("?")).alias("MODEL"),
         F.col("hour").cast("string").alias("hour_key"),
         F.col("bad_wx_flag").cast("double").alias("bad"),
         F.coalesce(F.col("wx_score"), F.lit(-1)).cast("double").alias("wx_o"),
         F.coalesce(F.col("wx_score_DESTWX"), F.lit(-1)).cast("double").alias("wx_d"),
-        is_late(F.col("ARR_DELAY")).cast("double").alias("label"),
+        F.when(F.col("ARR_DELAY").isNotNull(), is_late(F.col("ARR_DELAY")).cast("double")).alias("label"),
         F.pmod(F.xxhash64(*FLIGHT_COLUMNS), F.lit(100)).alias("bucket"),
     )
 
 
 def _pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORIES]
+    idx = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_i" for c in CATEGORIES], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES], outputCols=[f"{c}_v" for c in CATEGORIES])
     vec = VectorAssembler(
         inputCols=["bad", "wx_o", "wx_d", *[f"{c}_v" for c in CATEGORIES]], outputCol="features"
     )
     lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def _log_loss(p, eps: float = 1e-9):
@@ -59,7 +59,7 @@ def train(enriched: DataFrame) -> tuple[PipelineModel, DataFrame]:
     Metrics (one row each): held-out area under ROC, log loss of the model and
     of the base rate alone, base rate, and row counts.
     """
-    data = model_frame(enriched)
+    data = model_frame(enriched).where("label is not null")
     train_df = data.filter(F.col("bucket") >= HOLDOUT_PERCENT)
     test_df = data.filter(F.col("bucket") < HOLDOUT_PERCENT)
     model = _pipeline().fit(train_df)

@@ -17,20 +17,8 @@ from pyspark.sql import functions as F
 from aerowx.functions.columns import adverse_weather, null_sentinel, strip_space, wind_knots
 from aerowx.operators.sizing import broadcaster, spread
 
-WEATHER_FIELDS = [
-    "year",
-    "month",
-    "day",
-    "hour",
-    "temp_c_tenths",
-    "dewpt_c_tenths",
-    "slp_hpa_tenths",
-    "wind_dir_deg",
-    "wind_ms_tenths",
-    "sky_code",
-    "precip_1hr",
-    "precip_6hr",
-]
+# The fields that the study reads, by their place in a line.
+LINE_FIELDS = {"year": 0, "month": 1, "day": 2, "hour": 3, "wind_ms_tenths": 8, "sky_code": 9, "precip_1hr": 10}
 
 SCORED_COLUMNS = [
     "file_name",
@@ -52,7 +40,7 @@ def station_file_name(usaf: Column, wban: Column, year: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split each line into the twelve integer fields; -9999 becomes null.
+    """The fields of each line that the study reads, as integers; -9999 becomes null.
 
     Lines whose first four fields are not integers are dropped. Station IDs
     and the file year come from the file name. The check on the first four
@@ -62,13 +50,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(strip_space(F.col("line")), r"\s+")
     head_ok = (F.size(fields) >= 4) & F.forall(F.slice(fields, 1, 4), lambda v: v.try_cast("int").isNotNull())
     split = lines.filter(head_ok).select("file_name", "line_no", fields.alias("_f"))
-    raw = [F.get(F.col("_f"), i).try_cast("int") for i in range(len(WEATHER_FIELDS))]
     return split.select(
         "file_name",
         "line_no",
         F.substring_index("file_name", "-", 1).try_cast("int").alias("USAF"),
         F.substring_index(F.substring_index("file_name", "-", 2), "-", -1).try_cast("int").alias("WBAN"),
-        *[null_sentinel(v).alias(n) for v, n in zip(raw, WEATHER_FIELDS)],
+        *[null_sentinel(F.get("_f", F.lit(i)).try_cast("int")).alias(name) for name, i in LINE_FIELDS.items()],
     )
 
 
@@ -161,16 +148,14 @@ def ingest_weather_months(
     *,
     max_broadcast_rows: int = 1_000_000,
     stations_bound: int | None = None,
-    max_listed_files: int = 20_000,
     with_causes: bool = False,
     with_month: bool = False,
 ) -> DataFrame:
     """Scored hourly weather of the given stations for the given months.
 
     ``stations`` holds the station code and IDs of every airport to cover.
-    Only the wanted station-year files are parsed: a file-name filter (a
-    pushed-down ``IN`` list when the station list is short, else a
-    broadcast semi-join) runs before the line split. The wanted-file table has one row per
+    Only the wanted station-year files are parsed: a semi-join on the file name
+    runs before the line split. The wanted-file table has one row per
     station and month, so it is broadcast when its counted size allows.
     Absent files and station-months without rows simply yield nothing.
     ``stations_bound`` is a proven maximum of station rows (the station list's
@@ -183,13 +168,7 @@ def ingest_weather_months(
     wanted = wanted_weather_files(stations, months).cache()
     bound = None if stations_bound is None else stations_bound * len(months)
     hint = broadcaster(wanted, max_broadcast_rows, bound)
-    if bound is not None and bound <= max_listed_files:
-        # A short list of names becomes a filter the Parquet scan applies
-        # (row groups of other stations are skipped).
-        names = sorted({r.file_name for r in wanted.select("file_name").distinct().collect()})
-        picked = lines.filter(F.col("file_name").isin(names))
-    else:
-        picked = lines.join(hint(wanted.select("file_name")), "file_name", "left_semi")
+    picked = lines.join(hint(wanted.select("file_name")), "file_name", "left_semi")
     picked = spread(picked, [lines])
     scored = score_lines(picked)
     causes = []

@@ -22,7 +22,7 @@ from aerowx.operators import risk as rk
 from aerowx.operators import stations as st
 from aerowx.operators import weather as wx
 from aerowx.operators.enrich import ENRICHED_COLUMNS
-from aerowx.plans.storage import store_root, table_exists, write_partitions
+from aerowx.plans.storage import settled, store_months, store_root, table_exists, text_exists, write_partitions
 from aerowx.plans.study import Study
 from aerowx.sources.archives import Month, select_flight_source as _select
 from aerowx.sources.flights import FLIGHT_COLUMNS
@@ -76,23 +76,16 @@ def ingest_weather_months(spark: SparkSession, folder: str, months: Months = Non
 def weather_file_manifest(spark: SparkSession, folder: str, years: Iterable[int] = (2023, 2024)) -> DataFrame:
     """Expected station-year file per mapped station and whether it has lines.
 
-    The expected names (mapped stations x years, a bounded list) are pushed
-    into the weather scan as an ``IN`` filter, so only their row groups are
-    read to test presence.
+    Only the file names of the weather lines are read, reduced to distinct ones
+    before the join.
     """
     t = Tables(spark, folder)
     smap = st.build_station_map(t.station_history)
     yrs = F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year")
     want = smap.select("IATA", "USAF", "WBAN", yrs).withColumn(
         "file_name", wx.station_file_name(F.col("USAF"), F.col("WBAN"), F.col("year"))
-    ).cache()
-    names = sorted({r.file_name for r in want.select("file_name").distinct().collect()})
-    present = (
-        t.weather_lines.filter(F.col("file_name").isin(names))
-        .select("file_name")
-        .distinct()
-        .withColumn("present", F.lit(True))
     )
+    present = t.weather_lines.select("file_name").distinct().withColumn("present", F.lit(True))
     return want.join(present, "file_name", "left").select(
         "IATA", "year", "USAF", "WBAN", "file_name", F.coalesce("present", F.lit(False)).alias("present")
     )
@@ -132,7 +125,7 @@ def _stored_enriched(spark: SparkSession, path: str, months: list[Month]) -> Dat
 
 
 def store_enriched(study: Study, path: str) -> None:
-    write_partitions(study.enriched, path, ["year", "month"])
+    store_months(study.enriched, path, study.months, study.flights)
 
 
 def enrich_flights(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
@@ -465,52 +458,64 @@ def backfill_enriched_history(
     """Enrich and store many months, one month at a time, resumably.
 
     Each month is written with dynamic partition overwrite (a partly written
-    month is replaced, never appended to) and then recorded in a log of
-    finished months. A restart skips the logged months; ``redo`` rewrites
-    them, which leaves the same content. Months stored earlier and not
-    requested are untouched.
+    month is replaced, never appended to) and then logged, with the months its
+    rows are dated in and the months of weather it was built with. A restart
+    skips a logged month unless the weather now requested differs in a month
+    that its rows need, so the result equals one run over all requested months.
+    ``redo`` rewrites every requested month, which leaves the same content.
+    Months stored earlier and not requested are untouched.
     """
     root = store or store_root(spark, folder)
-    path, log = f"{root}/enriched_history", f"{root}/enriched_history_done"
+    path, log = f"{root}/enriched_history", f"{root}/enriched_history_log"
     study = Study(spark, folder, months)
-    plan = study.archive_plan
-    done: set[Month] = set()
+    requested = {f"{y}-{m:02d}" for y, m in study.months}
+    stands: set[Month] = set()
     if table_exists(spark, log) and not redo:
-        done = {(r.year, r.month) for r in spark.read.parquet(log).select("year", "month").distinct().collect()}
-    for ym in plan.months:
-        if ym in done:
-            continue
-        write_partitions(study.enriched_for(ym), path, ["year", "month"])
-        spark.createDataFrame([ym], "year int, month int").write.mode("append").parquet(log)
-    return _stored_enriched(spark, path, plan.months)
+        for r in spark.read.parquet(log).collect():  # one row per stored month
+            if requested.intersection(r.dated) == set(r.weather).intersection(r.dated):
+                stands.add((r.year, r.month))
+    if pending := [ym for ym in study.months if ym not in stands]:
+        weather = settled(study.weather)
+        for year, month in pending:
+            flights = study.flights_of((year, month))
+            store_months(study.enrich(flights, weather), path, [(year, month)], flights)
+            stored = _stored_enriched(spark, path, [(year, month)])
+            dated = stored.select(F.date_format("flight_date", "yyyy-MM").alias("m")).distinct().dropna().collect()
+            entry = [(year, month, [r.m for r in dated], sorted(requested))]
+            write_partitions(
+                spark.createDataFrame(entry, "year int, month int, dated array<string>, weather array<string>"),
+                log, ["year", "month"],
+            )
+    return _stored_enriched(spark, path, study.months)
 
 
 # ----------------------------------------------------------- risk model ---
 
 
-def _model_path(spark: SparkSession, folder: str) -> str:
-    return f"{store_root(spark, folder)}/delay_risk_model"
+def _model_path(spark: SparkSession, folder: str, months: list[Month]) -> str:
+    """Each set of months has a model of its own."""
+    tag = "_".join(f"{y}{m:02d}" for y, m in sorted(months))
+    return f"{store_root(spark, folder)}/delay_risk_model/{tag}"
 
 
 def delay_risk_classifier(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Train the late-arrival model, store it, and return held-out metrics."""
-    model, metrics = rk.train(_enriched(spark, folder, months))
-    model.write().overwrite().save(_model_path(spark, folder))
+    listed = Study(spark, folder, months).months
+    model, metrics = rk.train(enrich_flights(spark, folder, listed))
+    model.write().overwrite().save(_model_path(spark, folder, listed))
     return metrics
 
 
 def delay_risk_scores(spark: SparkSession, folder: str, months: Months = None, *, retrain: bool = False) -> DataFrame:
     """Mean predicted risk and observed late rate per tail, route and carrier,
-    from the stored model (trained first when absent or ``retrain`` is set)."""
+    from the model stored for these months (trained first when absent or
+    ``retrain`` is set)."""
     from pyspark.ml import PipelineModel
 
-    path = _model_path(spark, folder)
-    enriched = _enriched(spark, folder, months)
-    try:
-        if retrain:
-            raise FileNotFoundError(path)
-        model = PipelineModel.load(path)
-    except Exception:
+    listed = Study(spark, folder, months).months
+    path = _model_path(spark, folder, listed)
+    enriched = enrich_flights(spark, folder, listed)
+    if retrain or not text_exists(spark, f"{path}/metadata"):
         model, _ = rk.train(enriched)
         model.write().overwrite().save(path)
-    return rk.risk_scores(model, enriched)
+    return rk.risk_scores(PipelineModel.load(path), enriched)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession, tables_folder: str) -> str:
-    """Per-input store folder: stored results of different inputs never mix."""
-    tag = hashlib.sha1(os.path.abspath(tables_folder).encode()).hexdigest()[:12]
+    """Per-input store folder: stored results of different inputs never mix.
+
+    A URI names the same input everywhere and is taken as it is.
+    """
+    folder = tables_folder.rstrip("/") if re.match(r"\w+:", tables_folder) else os.path.abspath(tables_folder)
+    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/aerowx-store/{tag}"
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Later steps neither recompute it nor lose it with an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -49,6 +63,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def text_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` replacing only the partitions it contains.
 
@@ -63,3 +85,15 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def store_months(df: DataFrame, path: str, months: list[tuple[int, int]], source: DataFrame) -> None:
+    """Write ``df``, partitioned by year and month; a listed month without rows is stored empty.
+
+    ``source`` has rows of the same months as ``df`` and is cheap to read.
+    """
+    write_partitions(df, path, ["year", "month"])
+    filled = {(r.year, r.month) for r in source.select("year", "month").distinct().collect()}
+    for year, month in months:
+        if (year, month) not in filled:
+            df.limit(0).drop("year", "month").write.mode("overwrite").parquet(f"{path}/year={year}/month={month}")

@@ -9,7 +9,7 @@ the aircraft lookup and the enriched flights. Jobs compose these.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from aerowx.operators import aircraft as ac
 from aerowx.operators import enrich as en
 from aerowx.operators import stations as st
 from aerowx.operators import weather as wx
-from aerowx.operators.sizing import fits, spread
+from aerowx.operators.sizing import spread
 from aerowx.sources.archives import ArchivePlan, Month, plan_archives
 from aerowx.sources.flights import canonicalize_flights, ingest_flight_months
 from aerowx.sources.tables import FAA_REGISTRY, OPENSKY_REGISTRY, STATION_HISTORY, WEATHER_LINES, Tables
@@ -90,7 +90,11 @@ class Study:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self.enriched_for(None)
+        """Enriched rows of all requested months in one plan.
+
+        Rows filed late in a later month's archive meet the weather of their own date.
+        """
+        return self.enrich(self.flights, self.weather)
 
     def flights_of(self, month: Month) -> DataFrame:
         """Rows of one month's chosen archive (only that archive is scanned)."""
@@ -103,16 +107,6 @@ class Study:
         )
         return spread(rows, self.tables.flight_layouts())
 
-    def weather_for(self, flights: DataFrame) -> DataFrame:
-        """Weather rows on the dates the given flights carry.
-
-        The distinct dates of one archive are a short list (its days, plus a
-        few late or junk dates), so they are collected and applied as a
-        filter; flights of other dates could never meet the other rows.
-        """
-        dates = [r.d for r in en.with_time_keys(flights).select(F.col("flight_date").alias("d")).distinct().collect()]
-        return self.weather.filter(F.col("flight_date").isin([d for d in dates if d is not None]))
-
     @cached_property
     def weather_bound(self) -> int:
         """Proven maximum of weather rows: every row is a line of a wanted
@@ -122,31 +116,8 @@ class Study:
         )
         return self.row_count(WEATHER_LINES) * share
 
-    def _weather_fits(self) -> bool:
-        if self.weather_bound <= en.WEATHER_BROADCAST_ROWS:
-            return True
-        wx_rows = self.weather.select("station", "flight_date", "hour", "wx_score")
-        return fits(wx_rows, en.WEATHER_BROADCAST_ROWS)
-
-    def enriched_for(self, month: Month | None) -> DataFrame:
-        """Enriched rows of one archive month (all requested months when None).
-
-        Weather always covers every requested month: rows filed late in a
-        later month's archive still meet the weather of their own date. When
-        the weather of all months is too large to broadcast, months are
-        enriched one at a time, each against the weather of its own dates
-        (broadcast again when that fits), and stacked: every archive is still
-        scanned once and the flights are never shuffled for the joins.
-        """
-        if month is None:
-            if len(self.months) <= 1 or self._weather_fits():
-                return self._enrich(self.flights, self.weather)
-            parts = [self.enriched_for(m) for m in self.months]
-            return reduce(DataFrame.unionByName, parts)
-        flights = self.flights_of(month)
-        return self._enrich(flights, self.weather_for(flights))
-
-    def _enrich(self, flights: DataFrame, weather: DataFrame) -> DataFrame:
+    def enrich(self, flights: DataFrame, weather: DataFrame) -> DataFrame:
+        """Enriched rows of some flights; ``weather`` covers all requested months."""
         keep = ("CANCELLED",) if self.with_optional else ()
         return en.enrich_flights(
             flights,

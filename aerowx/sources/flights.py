@@ -67,17 +67,16 @@ def _convert(field: str, c: Column) -> Column:
 
 
 def _resolve(columns: Sequence[str], fields: dict[str, list[str]]) -> tuple[dict[str, str], list[str]]:
-    by_key: dict[str, str] = {}
-    for name in columns:
-        by_key.setdefault(name.strip().upper(), name)
-    found, missing = {}, []
-    for field, aliases in fields.items():
-        hit = next((by_key[a] for a in aliases if a in by_key), None)
-        if hit is None:
-            missing.append(field)
-        else:
-            found[field] = hit
-    return found, missing
+    """The column that each field reads, and the fields that no column serves.
+
+    Every column claims the field it is an alias of. Claims sorted by the
+    alias's place in its list, then by the column's, put each field's best first.
+    """
+    aliases = {alias: (rank, field) for field, names in fields.items() for rank, alias in enumerate(names)}
+    headers = [(name.strip().upper(), name) for name in columns]
+    claims = sorted((*aliases[header], place) for place, (header, _) in enumerate(headers) if header in aliases)
+    best = {field: columns[place] for _, field, place in reversed(claims)}
+    return best, sorted(fields.keys() - best.keys(), key=list(fields).index)
 
 
 def normalize_headers(df: DataFrame, case: str = "upper") -> DataFrame:

@@ -75,8 +75,6 @@ def _sorted_words(s):
 
 def _score(q, c):
     shared = len(_grams(q) & _grams(c))
-    if not shared:
-        return None
     edit = 1 - _lev(q, c) / max(len(q), len(c))
     a, b = _sorted_words(q), _sorted_words(c)
     reordered = 0.95 * (1 - _lev(a, b) / max(len(a), len(b)))
@@ -93,7 +91,7 @@ def test_word_order_scores_high(spark):
 
 def test_fuzzy_candidates_equal_all_pairs_scoring(spark):
     folder = helpers.scale_dir("sf0.01")
-    got = jobs.fuzzy_airport_candidates(spark, folder, limit=1000).toPandas()
+    got = jobs.fuzzy_airport_candidates(spark, folder, limit=100_000).toPandas()
     codes = pq.read_table(os.path.join(folder, "airport_codes.parquet")).to_pandas()
     queries = pq.read_table(os.path.join(folder, "airport_queries.parquet")).to_pandas()
     geo = jobs.build_airport_geo(spark, folder).toPandas()
@@ -103,9 +101,7 @@ def test_fuzzy_candidates_equal_all_pairs_scoring(spark):
         if not q:
             continue
         for c in cities:
-            s = _score(q, c)
-            if s is not None:
-                want[(q, c)] = round(s, 6)
+            want[(q, c)] = round(_score(q, c), 6)
     have = {(r.text, r.municipality.strip().lower()): round(r.score, 6) for r in got.itertuples()}
     assert have == want
     assert len(codes) > 0
@@ -142,3 +138,22 @@ def test_split_coordinates_keeps_every_row(spark):
     folder = helpers.scale_dir("odd")
     assert jobs.split_airport_coordinates(spark, folder).count() == pd.read_parquet(
         os.path.join(folder, "airport_codes.parquet")).shape[0]
+
+
+def test_nearest_matches_rank_the_shortlist_by_distance(spark):
+    geo = _geo(spark)
+    # An invented look-up next to one of the invented airports.
+    spot = geo.where("municipality is not null").first()
+    q = spark.createDataFrame([(1, spot.municipality + " x", None, spot.latitude, spot.longitude)],
+                              "query_id long, query string, pick int, lat double, lon double")
+    found = ap.nearest_airport_matches(q, geo, k=3).orderBy("rank").collect()
+    assert [r["rank"] for r in found] == [1, 2, 3]
+    assert found[0].distance_km == pytest.approx(0, abs=1e-3)
+    assert [r.distance_km for r in found] == sorted(r.distance_km for r in found)
+
+
+def test_narrow_bands_drop_no_point(spark):
+    geo = _geo(spark)
+    q = spark.createDataFrame([(1, -89.0, 10.0), (2, 40.0, -80.0)], "query_id long, lat double, lon double")
+    found = ap.nearest_airports_to_point(q, geo, k=2, band_deg=0.05)
+    assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == {1: 2, 2: 2}

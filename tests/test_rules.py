@@ -112,3 +112,40 @@ def test_observation_numbering_splits_a_hot_station_hour(spark):
     key = ["file_name", "line_no"]
     merged = got.merge(ref[key + ["seq"]], on=key, suffixes=("", "_ref"))
     assert len(merged) == len(ref) and (merged.seq == merged.seq_ref).all()
+
+
+def test_observation_numbers_do_not_need_exchange_reuse(spark):
+    from aerowx.operators.quality import to_observation_sequence
+    from aerowx.plans import jobs
+
+    scored = jobs.score_weather(spark, helpers.scale_dir("sf0.001"))
+    want = helpers.rows_of(to_observation_sequence(scored).toPandas(), ["file_name", "line_no", "seq"])
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = to_observation_sequence(scored, partitions=5).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert helpers.rows_of(got, ["file_name", "line_no", "seq"]) == want
+    assert not got.duplicated(["USAF", "WBAN", "seq"]).any()
+
+
+def test_station_months_are_in_utc_in_any_session(spark):
+    from aerowx.plans import jobs
+
+    folder = helpers.scale_dir("sf0.001")
+    reports = [jobs.station_month_weather_summary, jobs.weather_cause_breakdown, jobs.weather_rule_comparison]
+    want = [report(spark, folder).toPandas() for report in reports]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [report(spark, folder).toPandas() for report in reports]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(got, want):
+        assert helpers.diff(a, b) is None
+
+
+def test_text_that_only_starts_like_a_number_is_null(spark):
+    from aerowx.functions.columns import to_number
+
+    rows = spark.createDataFrame([("5d",), ("7F",), (" 12.50 ",), ("1e3",), ("",), ("-.5",)], "t string")
+    assert [r[0] for r in rows.select(to_number("t")).collect()] == [None, None, 12.5, 1000.0, None, -0.5]

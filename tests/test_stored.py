@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from aerowx.plans import duckdb_sql, jobs
-from aerowx.plans.storage import store_root
+from aerowx.plans.storage import store_months, store_root
 from aerowx.sources.archives import MissingArchiveError
 
 SMALL = "sf0.001"
@@ -75,16 +75,27 @@ def test_quarantine_and_valid_rows_add_up(spark, folder):
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"date", "schedule", "airport"}
 
 
-def test_enrichment_month_by_month_equals_single_plan(spark, folder, monkeypatch):
-    from aerowx.operators import enrich as en
-    from aerowx.plans.study import Study
-
+def test_backfill_in_pieces_equals_one_run(spark, folder, scratch_dir):
     want = helpers.duckdb_views(folder).execute(duckdb_sql.ENRICH_FLIGHTS).fetchdf()
-    spark.catalog.clearCache()
-    monkeypatch.setattr(en, "WEATHER_BROADCAST_ROWS", 10)
-    study = Study(spark, folder)
-    assert not study._weather_fits()
-    assert helpers.diff(study.enriched.toPandas(), want) is None
+    jobs.backfill_enriched_history(spark, folder, [(2024, 2)], store=scratch_dir)
+    jobs.backfill_enriched_history(spark, folder, [(2024, 1)], store=scratch_dir)
+    got = jobs.backfill_enriched_history(spark, folder, store=scratch_dir)
+    assert helpers.diff(got.toPandas(), want) is None
+
+
+def test_month_that_lost_its_rows_is_stored_empty(spark, scratch_dir):
+    months = [(2024, 1), (2024, 2)]
+    rows = spark.createDataFrame([(1, 2024, 1), (2, 2024, 2)], "x int, year int, month int")
+    store_months(rows, scratch_dir + "/t", months, rows)
+    fewer = rows.where("month = 1")
+    store_months(fewer, scratch_dir + "/t", months, fewer)
+    assert [r.x for r in spark.read.parquet(scratch_dir + "/t").collect()] == [1]
+
+
+def test_store_of_a_uri_folder_does_not_depend_on_the_working_directory(spark, tmp_path, monkeypatch):
+    here = store_root(spark, "s3://bucket/study")
+    monkeypatch.chdir(tmp_path)
+    assert store_root(spark, "s3://bucket/study/") == here
 
 
 def test_enrichment_without_broadcast_equals_reference(spark, folder):

@@ -74,6 +74,7 @@ def with_copies(
         .withColumn("size", size)
         .withColumn("__band", F.floor(4 * F.log2(F.col("size") + 1.0)))
         .withColumn("__salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
+        .withColumn("__text", F.xxhash64("text"))
     )
     buckets = settled(
         sized.groupBy("source", "__band", "__salt").agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
@@ -96,7 +97,7 @@ def with_copies(
         & (F.col("__band") == F.col("b_band"))
         & F.col("__salt").eqNullSafe(F.col("b_salt")),
     )
-    within = W.partitionBy("source", "__band", "__salt").orderBy("size", "doc_id", F.xxhash64("text"))
+    within = W.partitionBy("source", "__band", "__salt").orderBy("size", "doc_id", "__text")
     end = F.col("__start") + F.row_number().over(within)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     crossed = lambda at: F.floor(at * F.col("__rate") + _unit(F.col("source"), F.lit(seed)))
@@ -104,7 +105,7 @@ def with_copies(
         placed.withColumn("__end", end)
         .withColumn("__rate", rate)
         .withColumn("copies", (crossed(F.col("__end")) - crossed(F.col("__end") - 1)).cast("int"))
-        .drop("__band", "__salt", "__start", "__end", "__rate", "b_source", "b_band", "b_salt")
+        .drop("__band", "__salt", "__text", "__start", "__end", "__rate", "b_source", "b_band", "b_salt")
     )
 
 

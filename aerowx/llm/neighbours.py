@@ -65,8 +65,8 @@ class Curves:
         return np.stack(keys)
 
 
-def best(ids: np.ndarray, rows: np.ndarray, query: np.ndarray, near: np.ndarray, own: int, k: int) -> pd.DataFrame:
-    """The ``k`` nearest of ``rows`` to a query: a first choice by ``near``, then exact scores, ties to smaller ids."""
+def best(ids: np.ndarray, rows: np.ndarray, query: np.ndarray, near: np.ndarray, own: int, k: int) -> tuple:
+    """The query's id, ids and scores of the ``k`` nearest of ``rows``: a first choice by ``near``, then exact scores, ties to smaller ids."""
     near = np.where(ids == own, -np.inf, near)
     if len(near) > k:
         chosen = np.flatnonzero(near >= np.partition(near, -k)[-k] - 1e-9)
@@ -75,7 +75,7 @@ def best(ids: np.ndarray, rows: np.ndarray, query: np.ndarray, near: np.ndarray,
     chosen = chosen[near[chosen] > -np.inf]
     score = cosine(np.broadcast_to(query, (len(chosen), len(query))), rows[chosen])
     order = np.lexsort((ids[chosen], -score))[:k]
-    return pd.DataFrame({"query_id": own, "vec_id": ids[chosen][order], "score": score[order]})
+    return np.full(len(order), own), ids[chosen][order], score[order]
 
 
 def _search(queries: pd.DataFrame, index: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -83,7 +83,8 @@ def _search(queries: pd.DataFrame, index: pd.DataFrame, k: int) -> pd.DataFrame:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
     ids, rows, asked = index["vec_id"].to_numpy(), matrix(index["embedding"]), matrix(queries["embedding"])
     near = unit(asked) @ unit(rows).T
-    return pd.concat([best(ids, rows, q, s, i, k) for i, q, s in zip(queries["vec_id"], asked, near)])
+    found = [best(ids, rows, q, s, i, k) for i, q, s in zip(queries["vec_id"], asked, near)]
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:

@@ -16,12 +16,14 @@ look-up's trigrams found in the city (a partial-match term, so "new" ranks
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerowx.functions.columns import EARTH_RADIUS_KM, haversine_km, split_coordinates, strip_space
+from aerowx.functions.columns import EARTH_RADIUS_KM, haversine_km, split_coordinates, strip_space, to_number
 from aerowx.operators.sizing import broadcaster
+from aerowx.sources.flights import normalize_headers
 
 GEO_TYPES = ("large_airport", "medium_airport")
 GEO_COLUMNS = ["ident", "iata_code", "name", "municipality", "iso_country", "latitude", "longitude"]
@@ -49,14 +51,26 @@ def split_airport_coordinates(codes: DataFrame) -> DataFrame:
     return codes.select("ident", lon.alias("longitude"), lat.alias("latitude"))
 
 
+def airport_position(columns: Sequence[str]) -> tuple[Column, Column]:
+    """(longitude, latitude) of an airport list in either published layout.
+
+    The newer list has one ``coordinates`` text, the older one ``latitude_deg`` and ``longitude_deg``.
+    """
+    if "coordinates" in columns:
+        return split_coordinates("coordinates")
+    return to_number(strip_space("longitude_deg")), to_number(strip_space("latitude_deg"))
+
+
 def build_airport_geo(codes: DataFrame, *, keep_order: bool = False) -> DataFrame:
     """Large and medium airports with a code and valid coordinates.
 
+    Headers are compared trimmed and lower-cased.
+
     Codes are not deduplicated. ``keep_order`` carries the file position
     columns for tie-breaking (the input must then be a file scan).
     """
-    src = with_file_order(codes) if keep_order else codes
-    lon, lat = split_coordinates("coordinates")
+    src = normalize_headers(with_file_order(codes) if keep_order else codes, "lower")
+    lon, lat = airport_position(src.columns)
     cols = [
         "ident",
         "iata_code",
@@ -213,17 +227,17 @@ def top_airport_matches(queries: DataFrame, geo: DataFrame, *, k: int = 5) -> Da
 def pick_airport_match(queries: DataFrame, geo: DataFrame, *, k: int = 5) -> DataFrame:
     """Each free-text look-up's picked candidate: the nth (default first).
 
-    A pick outside 1..number of candidates, or no candidate at all, gives a
-    null code.
+    A pick of 0 counts as none. Any other outside 1..number of candidates, or no
+    candidate at all, gives nulls.
     """
     lk = lookups(queries).filter(F.col("kind") == "text")
     top = top_airport_matches(queries, geo, k=k)
-    want = F.coalesce(F.col("pick"), F.lit(1))
+    want = F.coalesce(F.nullif("pick", F.lit(0)), F.lit(1))
     chosen = top.select(
         "query_id", F.col("rank").alias("picked_rank"), "iata_code", "municipality", "name", "score"
     )
-    return lk.select("query_id", "token", "pick", want.alias("picked_rank")).join(
-        chosen, ["query_id", "picked_rank"], "left"
+    return lk.select("query_id", "token", "pick", want.alias("wanted")).join(
+        chosen.withColumn("wanted", F.col("picked_rank")), ["query_id", "wanted"], "left"
     ).select("query_id", "token", "pick", "picked_rank", "iata_code", "municipality", "name", "score")
 
 

@@ -16,6 +16,8 @@ same weather plan, so its exchange is reused.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ ENRICHED_COLUMNS = [
     "TYPECODE",
 ]
 
+# Columns that name an hour in flights and weather alike.
+LOCAL_HOUR = ("flight_date", "hour")
+
 WEATHER_BROADCAST_ROWS = 2_000_000
 AIRCRAFT_BROADCAST_ROWS = 2_000_000
 
@@ -49,25 +54,22 @@ def with_time_keys(flights: DataFrame) -> DataFrame:
     )
 
 
-def join_origin_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
-    """Left join on (flight_date, hour, ORIGIN); adds ``station``, ``wx_score``."""
-    wx = weather.select(
-        "flight_date", "hour", F.col("station").alias("ORIGIN"), F.col("wx_score").cast("tinyint").alias("wx_score")
-    )
-    return flights.join(wx, ["flight_date", "hour", "ORIGIN"], "left").withColumn(
+def join_origin_weather(flights: DataFrame, weather: DataFrame, on: Sequence[str] = LOCAL_HOUR) -> DataFrame:
+    """Left join on the hour and ORIGIN; adds ``station``, ``wx_score``."""
+    wx = weather.select(*on, F.col("station").alias("ORIGIN"), F.col("wx_score").cast("tinyint").alias("wx_score"))
+    return flights.join(wx, [*on, "ORIGIN"], "left").withColumn(
         "station", F.when(F.col("wx_score").isNotNull(), F.col("ORIGIN"))
     )
 
 
-def join_dest_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
-    """Left join on (flight_date, departure hour, DEST); adds the ``_DESTWX`` pair."""
+def join_dest_weather(flights: DataFrame, weather: DataFrame, on: Sequence[str] = LOCAL_HOUR) -> DataFrame:
+    """Left join on the departure hour and DEST; adds the ``_DESTWX`` pair."""
     wx = weather.select(
-        "flight_date",
-        "hour",
+        *on,
         F.col("station").alias("DEST"),
         F.col("wx_score").cast("tinyint").alias("wx_score_DESTWX"),
     )
-    return flights.join(wx, ["flight_date", "hour", "DEST"], "left").withColumn(
+    return flights.join(wx, [*on, "DEST"], "left").withColumn(
         "station_DESTWX", F.when(F.col("wx_score_DESTWX").isNotNull(), F.col("DEST"))
     )
 
@@ -93,21 +95,22 @@ def enrich_flights(
     weather_broadcast_rows: int = WEATHER_BROADCAST_ROWS,
     aircraft_broadcast_rows: int = AIRCRAFT_BROADCAST_ROWS,
     keep: tuple[str, ...] = (),
+    on: Sequence[str] = LOCAL_HOUR,
     weather_bound: int | None = None,
     aircraft_bound: int | None = None,
 ) -> DataFrame:
     """Flights with weather scores at both ends, the combined flag and aircraft.
 
-    ``weather`` has ``station, flight_date, hour, wx_score``; ``aircraft`` is the
+    ``weather`` has ``station``, ``wx_score`` and the columns ``on`` that name its hour; ``aircraft`` is the
     deduplicated lookup. ``keep`` names extra flight columns to carry through.
     The ``*_bound`` arguments are proven row maxima that spare a counting job.
     """
-    wx = weather.select("station", "flight_date", "hour", "wx_score")
+    wx = weather.select("station", *on, "wx_score")
     wx = broadcaster(wx, weather_broadcast_rows, weather_bound)(wx)
     ac = aircraft.select(*[F.col(c) for c in ("TAIL_NUM", "MANUFACTURER", "MODEL", "TYPECODE")])
     ac = broadcaster(ac, aircraft_broadcast_rows, aircraft_bound)(ac)
-    out = join_origin_weather(with_time_keys(flights), wx)
-    out = join_dest_weather(out, wx)
+    out = join_origin_weather(with_time_keys(flights), wx, on)
+    out = join_dest_weather(out, wx, on)
     out = out.withColumn("bad_wx_flag", either_flag("wx_score", "wx_score_DESTWX"))
     out = join_aircraft(out, ac)
     return out.select(*ENRICHED_COLUMNS, *keep)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerowx.functions.columns import is_late, ratio
+from aerowx.functions.columns import is_late, parse_flight_date, ratio
 
 
 def _late() -> Column:
@@ -151,6 +151,18 @@ def cancellation_rate(enriched: DataFrame, cancelled: str = "CANCELLED") -> Data
     ).withColumn("cancel_rate", ratio(F.col("cancelled"), F.col("rows")))
 
 
+def compare_archives(flights: DataFrame, paths: dict[str, list[str]]) -> DataFrame:
+    """Rows and late arrivals of each kind of archive by month, day and departure airport.
+
+    ``paths`` names the archives of each kind. A kind without rows in a group has 0 there.
+    """
+    kinds = {kind.lower(): F.col("source_file").isin(names) for kind, names in paths.items()}
+    return flights.groupBy("year", "month", parse_flight_date("FL_DATE").alias("flight_date"), "ORIGIN").agg(
+        *[F.count_if(match).alias(f"{kind}_rows") for kind, match in kinds.items()],
+        *[F.count_if(match & _late()).alias(f"{kind}_late") for kind, match in kinds.items()],
+    )
+
+
 def monthly_delay_report(enriched_month: DataFrame, airport: str | None, year: int, month: int) -> DataFrame:
     """Crosstab of one month with flights per flag and the month's adverse share.
 

@@ -8,22 +8,25 @@ code, the last one in the station list wins, whatever its active dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIGITS = r"^[0-9]+$"
 
 
-def station_candidates(history: DataFrame, *, country: str = "US", icao_prefix: str = "K") -> DataFrame:
-    """Valid station rows with their airport code, IDs as integers."""
-    valid = (
-        (F.col("CTRY") == country)
-        & F.col("ICAO").startswith(icao_prefix)
-        & F.col("USAF").rlike(DIGITS)
+def valid_station_ids() -> Column:
+    """Both IDs are numbers and not placeholders."""
+    return (
+        F.col("USAF").rlike(DIGITS)
         & F.col("WBAN").rlike(DIGITS)
         & (F.col("USAF") != "999999")
         & (F.col("WBAN") != "99999")
     )
+
+
+def station_candidates(history: DataFrame, *, country: str = "US", icao_prefix: str = "K") -> DataFrame:
+    """Valid station rows with their airport code, IDs as integers."""
+    valid = (F.col("CTRY") == country) & F.col("ICAO").startswith(icao_prefix) & valid_station_ids()
     return history.filter(valid).select(
         F.expr("substr(ICAO, 2)").alias("IATA"),
         "line_no",

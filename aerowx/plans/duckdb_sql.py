@@ -394,8 +394,152 @@ SELECT o.wind_bad, o.precip_bad, o.sky_bad, count(*) AS rows, count_if(coalesce(
 FROM flk f LEFT JOIN wxm o ON o.flight_date = f.flight_date AND o.hour = f.hour AND o.station = f.ORIGIN
 GROUP BY ALL"""
 
+# Weather of the flown airports for every month that has any.
+_ALL_WEATHER = """
+wxa AS (
+  SELECT s.IATA AS station, c.ts_utc, c.wx_score
+  FROM scored c JOIN sflown s ON c.file_name = printf('%06d-%05d-%d.gz', s.USAF, s.WBAN, c.y)
+)"""
+
+# Flights with their departure in UTC. A wall clock hour is looked up among the
+# UTC hours around it: the first that shows it, or the hour after if none does.
+_DEPARTURES = f"""
+walls AS (
+  SELECT DISTINCT f.flight_date, f.hour, z.time_zone, make_timestamp(year(f.flight_date), month(f.flight_date), day(f.flight_date), f.hour, 0, 0) AS wall
+  FROM flk f JOIN airport_time_zones z ON z.iata_code = f.ORIGIN
+  WHERE f.flight_date IS NOT NULL AND f.hour BETWEEN 0 AND 23 AND z.time_zone IS NOT NULL
+),
+shown AS (
+  SELECT w.*, w.wall + to_hours(k.k) AS moment, timezone(w.time_zone, timezone('UTC', w.wall + to_hours(k.k))) AS clock
+  FROM walls w, (SELECT unnest(range(-14, 15)) AS k) k
+),
+started AS (SELECT flight_date, hour, time_zone, min(moment) AS moment FROM shown WHERE clock >= wall GROUP BY ALL),
+dep AS (
+  SELECT f.*, s.moment + to_minutes(CAST(trunc({_num('f.CRS_DEP_TIME')}) AS INTEGER) % 100) AS dep_utc
+  FROM flk f LEFT JOIN airport_time_zones z ON z.iata_code = f.ORIGIN
+  LEFT JOIN started s ON s.flight_date = f.flight_date AND s.hour = f.hour AND s.time_zone = z.time_zone
+),
+uenr AS (
+  SELECT f.year, f.month, f.source_file, f.FL_DATE, f.OP_UNIQUE_CARRIER, f.TAIL_NUM, f.ORIGIN, f.DEST,
+         f.DEP_TIME, f.CRS_DEP_TIME, f.DEP_DELAY, f.ARR_DELAY, f.flight_date, f.hour,
+         o.station AS station, o.wx_score AS wx_score, d.station AS station_DESTWX, d.wx_score AS wx_score_DESTWX,
+         CAST(coalesce(o.wx_score, 0) | coalesce(d.wx_score, 0) AS TINYINT) AS bad_wx_flag,
+         f.TAIL_STD, coalesce(a.MANUFACTURER, 'UNKNOWN') AS MANUFACTURER, a.MODEL, a.TYPECODE, f.dep_utc
+  FROM dep f
+  LEFT JOIN wxa o ON o.ts_utc = date_trunc('hour', f.dep_utc) AND o.station = f.ORIGIN
+  LEFT JOIN wxa d ON d.ts_utc = date_trunc('hour', f.dep_utc) AND d.station = f.DEST
+  LEFT JOIN lookup a ON a.TAIL_NUM = f.TAIL_STD
+)"""
+_UTC_BASE = f"{_BASE}, {_ALL_WEATHER}, {_DEPARTURES}"
+
+UTC_ALIGNED_ENRICH_FLIGHTS = f"{_UTC_BASE} SELECT {_ENRICHED_COLS}, dep_utc FROM uenr"
+ARRIVAL_WEATHER_CROSSTAB = f"""{_UTC_BASE},
+arr AS (
+  SELECT f.DEST, f.ARR_DELAY, date_trunc('hour', f.dep_utc + to_minutes(b.block_minutes)) AS arr_hour
+  FROM dep f LEFT JOIN route_block_times b ON b.origin = f.ORIGIN AND b.dest = f.DEST
+)
+SELECT CAST(coalesce(w.wx_score, 0) AS TINYINT) AS arr_wx, count_if(NOT {_LATE}) AS not_late, count_if({_LATE}) AS late,
+       count_if(w.wx_score IS NULL) AS unmatched
+FROM arr LEFT JOIN wxa w ON w.station = arr.DEST AND w.ts_utc = arr.arr_hour GROUP BY 1"""
+ADVERSE_WEATHER_SPELLS = f"""{_UTC_BASE},
+bad AS (SELECT DISTINCT station, ts_utc FROM wxm WHERE wx_score = 1 AND ts_utc IS NOT NULL),
+starts AS (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY ts_utc) AS n FROM bad b
+  WHERE NOT EXISTS (SELECT 1 FROM bad p WHERE p.station = b.station AND p.ts_utc = b.ts_utc - INTERVAL 1 HOUR)
+),
+ends AS (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY ts_utc) AS n FROM bad b
+  WHERE NOT EXISTS (SELECT 1 FROM bad p WHERE p.station = b.station AND p.ts_utc = b.ts_utc + INTERVAL 1 HOUR)
+),
+spells AS (SELECT s.station, s.ts_utc AS start_utc, e.ts_utc AS end_utc FROM starts s JOIN ends e USING (station, n))
+SELECT s.station, s.start_utc, s.end_utc, 1 + date_diff('hour', s.start_utc, s.end_utc) AS hours,
+       count(f.dep_utc) AS flights, count_if({_LATE}) AS late
+FROM spells s LEFT JOIN dep f
+  ON f.ORIGIN = s.station AND f.dep_utc >= s.start_utc AND f.dep_utc < s.end_utc + INTERVAL 1 HOUR
+GROUP BY s.station, s.start_utc, s.end_utc"""
+KNOCK_ON_DELAYS = f"""{_UTC_BASE},
+legs AS (
+  SELECT row_number() OVER () AS id, * FROM (
+    SELECT {_FLIGHT_COLS}, TAIL_STD, dep_utc, max(bad_wx_flag) AS bad FROM uenr
+    WHERE TAIL_STD <> '' AND dep_utc IS NOT NULL GROUP BY ALL)
+),
+prev AS (
+  SELECT f.id, max(p.dep_utc) AS at FROM legs f JOIN legs p
+    ON p.TAIL_STD = f.TAIL_STD AND p.dep_utc < f.dep_utc AND p.dep_utc >= f.dep_utc - INTERVAL 24 HOUR
+  GROUP BY f.id
+),
+turns AS (
+  SELECT f.id, f.ORIGIN, coalesce(any_value(f.DEP_DELAY) > 30, false) AS left_late,
+         bool_or(coalesce(i.ARR_DELAY > 30, false)) AS came_late,
+         bool_or(coalesce(i.ARR_DELAY > 30, false) AND i.bad = 1) AS weather
+  FROM legs f JOIN prev USING (id) JOIN legs i ON i.TAIL_STD = f.TAIL_STD AND i.dep_utc = prev.at AND i.DEST = f.ORIGIN
+  GROUP BY f.id, f.ORIGIN
+)
+SELECT ORIGIN, count(*) AS turns, count_if(came_late) AS late_inbound, count_if(came_late AND left_late) AS knock_on,
+       count_if(came_late AND left_late AND weather) AS weather_knock_on, count_if(NOT came_late AND left_late) AS late_anyway
+FROM turns GROUP BY ORIGIN"""
+
+_GAPS = """
+codes AS (
+  SELECT year, month, ORIGIN AS airport FROM fl
+  UNION ALL SELECT year, month, DEST FROM fl WHERE DEST IS DISTINCT FROM ORIGIN
+),
+gaps AS (
+  SELECT c.year, c.month, c.airport, any_value(s.USAF) AS USAF, any_value(s.WBAN) AS WBAN, count(*) AS flight_rows,
+         CASE WHEN any_value(s.IATA) IS NULL THEN 'no station'
+              WHEN printf('%06d-%05d-%d.gz', any_value(s.USAF), any_value(s.WBAN), c.year) NOT IN (SELECT file_name FROM isd_lines)
+              THEN 'no file' ELSE 'no rows' END AS reason
+  FROM codes c LEFT JOIN smap s ON s.IATA = c.airport
+  WHERE c.airport IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM wanted w JOIN scored x ON x.file_name = w.file_name AND x.y = w.year AND x.mo = w.month
+    WHERE w.station = c.airport AND w.year = c.year AND w.month = c.month)
+  GROUP BY c.year, c.month, c.airport
+)"""
+AIRPORTS_WITHOUT_WEATHER = f"""{_BASE}, {_GAPS}
+SELECT year, month, airport, reason, USAF, WBAN, flight_rows FROM gaps"""
+SUBSTITUTE_WEATHER_STATIONS = f"""{_BASE}, {_GAPS}, {_COORDS},
+place AS (SELECT iata_code, arg_min(latitude, ident) AS lat, arg_min(longitude, ident) AS lon FROM geo GROUP BY iata_code),
+seen AS (SELECT DISTINCT USAF, WBAN, year(ts_utc) AS year, month(ts_utc) AS month FROM scored WHERE ts_utc IS NOT NULL),
+hist AS (
+  SELECT CAST(USAF AS INTEGER) AS USAF, CAST(WBAN AS INTEGER) AS WBAN, LAT, LON FROM isd_history
+  WHERE regexp_full_match(USAF, '[0-9]+') AND regexp_full_match(WBAN, '[0-9]+') AND USAF <> '999999' AND WBAN <> '99999'
+    AND LAT IS NOT NULL AND LON IS NOT NULL
+),
+near AS (
+  SELECT g.year, g.month, g.airport, h.USAF, h.WBAN,
+         2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((radians(h.LAT) - radians(p.lat)) / 2), 2)
+           + cos(radians(p.lat)) * cos(radians(h.LAT)) * pow(sin((radians(h.LON) - radians(p.lon)) / 2), 2)))) AS distance_km
+  FROM gaps g JOIN place p ON p.iata_code = g.airport JOIN seen s ON s.year = g.year AND s.month = g.month
+  JOIN hist h ON h.USAF = s.USAF AND h.WBAN = s.WBAN
+)
+SELECT g.year, g.month, g.airport, n.USAF, n.WBAN, n.distance_km FROM gaps g LEFT JOIN (
+  SELECT *, row_number() OVER (PARTITION BY year, month, airport ORDER BY distance_km, USAF, WBAN) AS rn FROM near) n
+ON n.year = g.year AND n.month = g.month AND n.airport = g.airport AND n.rn = 1"""
+MERGE_WEATHER_CORRECTIONS = f"""WITH {_SCORED}
+SELECT USAF, WBAN, ts_utc, file_name, line_no, wind_kt, precip_1hr, sky_code, wx_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY USAF, WBAN, ts_utc ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM scored WHERE ts_utc IS NOT NULL) WHERE rn = 1"""
+COMPARE_FLIGHT_ARCHIVES = f"""WITH {_ALL_ROWS},
+kinds AS (SELECT path, kind, year, month FROM flight_archives WHERE length > 0),
+both_kinds AS (
+  SELECT year, month FROM kinds WHERE kind IN ('Reporting', 'Marketing') GROUP BY ALL HAVING count(DISTINCT kind) = 2
+)
+SELECT a.year, a.month, {_FLIGHT_DATE.format(c='a.FL_DATE')} AS flight_date, a.ORIGIN,
+       count_if(k.kind = 'Reporting') AS reporting_rows, count_if(k.kind = 'Marketing') AS marketing_rows,
+       count_if(k.kind = 'Reporting' AND {_LATE}) AS reporting_late, count_if(k.kind = 'Marketing' AND {_LATE}) AS marketing_late
+FROM allrows a JOIN kinds k ON k.path = a.source_file JOIN both_kinds b ON b.year = a.year AND b.month = a.month
+GROUP BY ALL"""
+
 # Statements by the name of the job they describe.
 BY_JOB = {
+    "utc_aligned_enrich_flights": UTC_ALIGNED_ENRICH_FLIGHTS,
+    "arrival_weather_crosstab": ARRIVAL_WEATHER_CROSSTAB,
+    "adverse_weather_spells": ADVERSE_WEATHER_SPELLS,
+    "knock_on_delays": KNOCK_ON_DELAYS,
+    "airports_without_weather": AIRPORTS_WITHOUT_WEATHER,
+    "substitute_weather_stations": SUBSTITUTE_WEATHER_STATIONS,
+    "merge_weather_corrections": MERGE_WEATHER_CORRECTIONS,
+    "compare_flight_archives": COMPARE_FLIGHT_ARCHIVES,
     "delay_crosstab_by_destination": DELAY_CROSSTAB_BY_DESTINATION,
     "late_rate_by_weather_cause": LATE_RATE_BY_WEATHER_CAUSE,
     "select_flight_source": SELECT_FLIGHT_SOURCE,

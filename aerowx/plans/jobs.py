@@ -19,13 +19,16 @@ from aerowx.operators import airports as ap
 from aerowx.operators import quality as qa
 from aerowx.operators import reports as rp
 from aerowx.operators import risk as rk
+from aerowx.operators import gaps
 from aerowx.operators import stations as st
+from aerowx.operators import utc
 from aerowx.operators import weather as wx
 from aerowx.operators.enrich import ENRICHED_COLUMNS
+from aerowx.plans.station_hours import merge_station_hours
 from aerowx.plans.storage import settled, store_months, store_root, table_exists, text_exists, write_partitions
 from aerowx.plans.study import Study
-from aerowx.sources.archives import Month, select_flight_source as _select
-from aerowx.sources.flights import FLIGHT_COLUMNS
+from aerowx.sources.archives import ArchivePlan, Month, select_flight_source as _select
+from aerowx.sources.flights import FLIGHT_COLUMNS, ingest_flight_months as _ingest
 from aerowx.sources.tables import Tables
 
 Months = Iterable[Month] | None
@@ -289,9 +292,78 @@ def ingest_coverage(spark: SparkSession, folder: str, months: Months = None) ->
     )
 
 
+# ------------------------------------------------------- the UTC clock ---
+
+
+def utc_aligned_enrich_flights(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Enriched flights with the weather of their true departure hour, across month ends too."""
+    return Study(spark, folder, months).utc_enriched
+
+
+def arrival_weather_crosstab(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Late and other arrivals by the destination's weather at the scheduled arrival hour."""
+    study = Study(spark, folder, months)
+    flights = utc.with_arrival(study.departures, study.tables.block_times)
+    return utc.arrival_weather_crosstab(flights, study.weather_of(utc.months_of(flights, "arr_utc")))
+
+
+def adverse_weather_spells(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Unbroken spells of adverse weather per airport and the departures they hit."""
+    study = Study(spark, folder, months)
+    return utc.adverse_spells(study.weather, study.departures)
+
+
+def knock_on_delays(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Per airport, late departures of aircraft that had come in late."""
+    return utc.knock_on_delays(settled(utc.aircraft_legs(Study(spark, folder, months).utc_enriched)))
+
+
+# -------------------------------------------------------- weather gaps ---
+
+
+def airports_without_weather(
+    spark: SparkSession, folder: str, months: Months = None, *, strict: bool = False
+) -> DataFrame:
+    """Flown airports without weather in a requested month, and why. ``strict`` fails on files without rows."""
+    study = Study(spark, folder, months)
+    lines = study.tables.weather_lines
+    weather = wx.ingest_weather_months(lines, study.stations_flown, study.months, with_month=True)
+    return gaps.airports_without_weather(study.flights, weather, study.station_map, lines, strict=strict)
+
+
+def substitute_weather_stations(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """The nearest station with observations for each airport and month without weather."""
+    return gaps.nearest_observed_stations(
+        airports_without_weather(spark, folder, months),
+        _geo(spark, folder),
+        Tables(spark, folder).station_history,
+        score_weather(spark, folder),
+    )
+
+
+def merge_weather_corrections(spark: SparkSession, folder: str, lines: DataFrame | None = None) -> DataFrame:
+    """Merge weather lines (default all) into the stored table of one observation per station hour."""
+    path = f"{store_root(spark, folder)}/station_hours"
+    new = wx.score_weather(Tables(spark, folder).weather_lines if lines is None else lines)
+    return merge_station_hours(spark, new, path)
+
+
 # -------------------------------------------------------- data quality ---
 
 
+def compare_flight_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and late arrivals of both archives of a month, by day and departure airport."""
+    t = Tables(spark, folder)
+    usable = t.archives.where("length > 0").select("path", "year", "month", "kind").collect()
+    kinds: dict[Month, set[str]] = {}
+    for a in usable:
+        kinds.setdefault((a.year, a.month), set()).add(a.kind)
+    paired = [a for a in usable if kinds[a.year, a.month] >= {"Reporting", "Marketing"}]
+    plan = ArchivePlan({a.path: (a.year, a.month) for a in paired})
+    rows = _ingest(t.flight_layouts(), t.archives, plan=plan)
+    return rp.compare_archives(rows, {kind: [a.path for a in paired if a.kind == kind] for kind in ("Reporting", "Marketing")})
+
+
 def flight_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return qa.flight_validation_report(Study(spark, folder).all_archive_rows())
 

@@ -8,7 +8,7 @@ the aircraft lookup and the enriched flights. Jobs compose these.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerowx.operators import aircraft as ac
 from aerowx.operators import enrich as en
 from aerowx.operators import stations as st
+from aerowx.operators import utc
 from aerowx.operators import weather as wx
 from aerowx.operators.sizing import spread
 from aerowx.sources.archives import ArchivePlan, Month, plan_archives
@@ -78,6 +79,26 @@ class Study:
             stations_bound=self.row_count(STATION_HISTORY),
         )
 
+    def weather_of(self, months: list[Month]) -> DataFrame:
+        """Weather of the flown airports for any months, with or without an archive."""
+        return wx.ingest_weather_months(
+            self.tables.weather_lines, self.stations_flown, months, stations_bound=self.row_count(STATION_HISTORY)
+        )
+
+    @cached_property
+    def departures(self) -> DataFrame:
+        """Flights with their scheduled departure in UTC."""
+        return utc.with_departure(self.flights, self.tables.time_zones)
+
+    @cached_property
+    def utc_enriched(self) -> DataFrame:
+        """Enriched rows that meet the weather of their true departure hour."""
+        flights = self.departures.withColumn("utc_hour", utc.utc_hour("dep_utc"))
+        weather = self.weather_of(utc.months_of(self.departures, "dep_utc"))
+        return self.enrich(
+            flights, weather.withColumn("utc_hour", utc.utc_hour("ts_utc")), on=["utc_hour"], keep=("dep_utc",)
+        )
+
     def row_count(self, name: str) -> int:
         """Rows of an input table (answered from Parquet metadata)."""
         if name not in self._counts:
@@ -116,14 +137,17 @@ class Study:
         )
         return self.row_count(WEATHER_LINES) * share
 
-    def enrich(self, flights: DataFrame, weather: DataFrame) -> DataFrame:
+    def enrich(
+        self, flights: DataFrame, weather: DataFrame, *, on: Sequence[str] = en.LOCAL_HOUR, keep: tuple[str, ...] = ()
+    ) -> DataFrame:
         """Enriched rows of some flights; ``weather`` covers all requested months."""
-        keep = ("CANCELLED",) if self.with_optional else ()
+        keep += ("CANCELLED",) if self.with_optional else ()
         return en.enrich_flights(
             flights,
             weather,
             self.aircraft,
             keep=keep,
+            on=on,
             weather_bound=self.weather_bound,
             aircraft_bound=self.row_count(FAA_REGISTRY) + self.row_count(OPENSKY_REGISTRY),
         )

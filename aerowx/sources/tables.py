@@ -21,6 +21,8 @@ FAA_REGISTRY = "faa_master"
 OPENSKY_REGISTRY = "opensky_aircraft"
 AIRPORT_CODES = "airport_codes"
 AIRPORT_QUERIES = "airport_queries"
+TIME_ZONES = "airport_time_zones"
+BLOCK_TIMES = "route_block_times"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -69,6 +71,14 @@ class Tables:
     def airport_codes(self) -> DataFrame:
         return self.read(AIRPORT_CODES)
 
+    @property
+    def time_zones(self) -> DataFrame:
+        return self.read(TIME_ZONES)
+
+    @property
+    def block_times(self) -> DataFrame:
+        return self.read(BLOCK_TIMES)
+
     @property
     def airport_queries(self) -> DataFrame:
         return self.read(AIRPORT_QUERIES)

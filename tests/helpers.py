@@ -20,6 +20,8 @@ INPUT_TABLES = [
     "opensky_aircraft",
     "airport_codes",
     "airport_queries",
+    "airport_time_zones",
+    "route_block_times",
 ]
 
 

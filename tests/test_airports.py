@@ -118,7 +118,9 @@ def test_pick_invalid_gives_null_and_default_is_first(spark):
     res = {r.query_id: r.iata_code for r in ap.resolve_airports(q, geo).collect()}
     assert res[1] == top[(1, 1)] == "ZZZ"
     assert res[2] == top[(2, 2)]
-    assert res[3] is None and res[4] is None
+    assert res[3] == top[(3, 1)] and res[4] is None
+    picked = {r.query_id: r.picked_rank for r in ap.pick_airport_match(q, geo).collect()}
+    assert picked == {1: 1, 2: 2, 3: 1, 4: None}
     assert res[5] == "JFK"
 
 

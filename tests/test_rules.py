@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 import helpers
 from aerowx.operators import aircraft as ac
+from aerowx.operators import gaps
 from aerowx.operators import stations as st
+from aerowx.operators import utc
 from aerowx.plans import jobs
 from aerowx.sources.archives import select_flight_source
 from aerowx.sources.flights import MissingFieldsError, conform_layout, ingest_flight_months
@@ -149,3 +151,28 @@ def test_text_that_only_starts_like_a_number_is_null(spark):
 
     rows = spark.createDataFrame([("5d",), ("7F",), (" 12.50 ",), ("1e3",), ("",), ("-.5",)], "t string")
     assert [r[0] for r in rows.select(to_number("t")).collect()] == [None, None, 12.5, 1000.0, None, -0.5]
+
+
+def test_departures_on_the_utc_clock(spark):
+    # Made-up flights around the clock changes of 2024 in New York.
+    flights = spark.createDataFrame(
+        [("2024-01-15", "0905", "JFK"), ("2024-03-10", "0230", "JFK"), ("2024-11-03", "0130", "JFK"),
+         ("2024-01-15", "2400", "JFK"), ("2024-01-15", "0905", "XXX"), ("2024-01-15", "0905", None), (None, "0905", "JFK")],
+        "FL_DATE string, CRS_DEP_TIME string, ORIGIN string")
+    zones = spark.createDataFrame([("JFK", "America/New_York"), ("XXX", None)], "iata_code string, time_zone string")
+    rows = utc.with_departure(flights, zones).select("FL_DATE", F.date_format("dep_utc", "MM-dd HH:mm").alias("at")).collect()
+    known = {r.FL_DATE: r["at"] for r in rows if r["at"]}
+    assert known == {"2024-01-15": "01-15 14:05", "2024-03-10": "03-10 07:30", "2024-11-03": "11-03 05:30"}
+    assert len(rows) == 7 and sum(r["at"] is None for r in rows) == 4
+
+
+def test_strict_mode_names_airports_whose_weather_file_is_empty(spark):
+    # Made-up month with one airport whose file has no rows for it.
+    flights = spark.createDataFrame([(2024, 1, "AAA", "BBB"), (2024, 1, "AAA", "AAA")], "year int, month int, ORIGIN string, DEST string")
+    weather = spark.createDataFrame([], "station string, year int, month int")
+    stations = spark.createDataFrame([("AAA", 1, 2)], "IATA string, USAF int, WBAN int")
+    lines = spark.createDataFrame([("000001-00002-2024.gz",)], "file_name string")
+    found = gaps.airports_without_weather(flights, weather, stations, lines).collect()
+    assert {(r.airport, r.reason, r.flight_rows) for r in found} == {("AAA", "no rows", 2), ("BBB", "no station", 1)}
+    with pytest.raises(gaps.EmptyWeatherError, match="AAA 2024-01"):
+        gaps.airports_without_weather(flights, weather, stations, lines, strict=True)

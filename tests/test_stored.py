@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import helpers
+from aerowx.operators import weather as wx
 from aerowx.plans import duckdb_sql, jobs
+from aerowx.plans.station_hours import latest_lines, merge_station_hours
 from aerowx.plans.storage import store_months, store_root
 from aerowx.sources.archives import MissingArchiveError
 
@@ -107,3 +109,14 @@ def test_enrichment_without_broadcast_equals_reference(spark, folder):
                             aircraft_broadcast_rows=0)
     want = helpers.duckdb_views(folder).execute(duckdb_sql.ENRICH_FLIGHTS).fetchdf()
     assert helpers.diff(out.toPandas(), want) is None
+
+
+def test_weather_corrections_merge_in_any_order(spark, folder, scratch_dir):
+    lines = spark.read.parquet(f"{folder}/isd_lines.parquet")
+    scored = wx.score_weather(lines).where("USAF % 4 = 0")
+    want = latest_lines(scored).toPandas()
+    path = f"{scratch_dir}/hours"
+    for part in (2, 0, 1, 0):  # later lines first, and one part twice
+        table = merge_station_hours(spark, scored.where(F.pmod("line_no", F.lit(3)) == part), path)
+    assert len(want) > 0
+    assert helpers.diff(table.toPandas(), want) is None

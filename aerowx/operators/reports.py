@@ -40,6 +40,16 @@ def delay_crosstab(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out
 
 
+def delays_by_month(enriched: DataFrame) -> DataFrame:
+    """Late and other arrivals per archive month and adverse-weather flag, and
+    how many of these rows have an aircraft that no registry knows."""
+    return enriched.groupBy("year", "month", "bad_wx_flag").agg(
+        F.count_if(~_late()).alias("not_late"),
+        F.count_if(_late()).alias("late"),
+        F.count_if(F.col("MANUFACTURER") == "UNKNOWN").alias("unknown_aircraft"),
+    )
+
+
 def bad_weather_share(enriched: DataFrame) -> DataFrame:
     """Row count, adverse rows and their share in percent (null for no rows)."""
     return enriched.agg(

@@ -85,6 +85,13 @@ def normalize_headers(df: DataFrame, case: str = "upper") -> DataFrame:
     return df.toDF(*[fold(c.strip()) for c in df.columns])
 
 
+def with_canonical_names(layout: DataFrame) -> DataFrame:
+    """``layout`` with each field's column under the field's own name, so that layouts can be stacked by name."""
+    found, _ = _resolve(layout.columns, CANONICAL_FIELDS | OPTIONAL_FIELDS)
+    names = {column: field for field, column in found.items()} | {SOURCE_FILE: SOURCE_FILE}
+    return layout.toDF(*[names.get(c, c.strip().upper()) for c in layout.columns])
+
+
 def missing_fields(layout: DataFrame) -> list[str]:
     return _resolve(layout.columns, CANONICAL_FIELDS)[1]
 

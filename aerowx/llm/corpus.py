@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerowx.plans.storage import checkpoint_root
 from aerowx.sources.tables import read_table
@@ -24,6 +25,20 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def packed(df: DataFrame, used: Sequence[str]) -> DataFrame:
+    """The columns ``used`` of ``df``, and all others in the struct ``aside``.
+
+    There no name clashes with the columns that a job adds; ``restored`` gets them back.
+    """
+    others = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    return df.select(*used, (F.struct(*others) if others else F.lit(None)).alias("aside"))
+
+
+def restored(columns: Sequence[str], used: Sequence[str]) -> list[Column]:
+    """Those ``columns`` of a table that went through ``packed``."""
+    return [F.col(c) if c in used else F.col("aside")[c].alias(c) for c in columns]
+
+
 def slices(batches: Iterable[pd.Series | pd.DataFrame], rows: int = 500) -> Iterator[pd.Series | pd.DataFrame]:
     """Batches in smaller pieces, for functions whose results are larger than their input."""
     for batch in batches:

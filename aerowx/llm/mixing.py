@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from aerowx.llm.corpus import documents, settled
+from aerowx.llm.corpus import documents, packed, restored, settled
 
 #: Words are runs of anything but the ASCII space and ASCII control white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+USED = ["doc_id", "text", "source"]
+ADDED = ["size", "source_size", "target", "copies"]
+
 #: Rows that one bucket holds on average when all have the same source and size band.
 BUCKET_ROWS = 20_000
 
@@ -70,7 +73,7 @@ def with_copies(
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     salts = max(1, docs.count() // BUCKET_ROWS)
     sized = (
-        docs.drop("source_size", "target", "copies")
+        packed(docs, USED)
         .withColumn("size", size)
         .withColumn("__band", F.floor(4 * F.log2(F.col("size") + 1.0)))
         .withColumn("__salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
@@ -105,17 +108,17 @@ def with_copies(
         placed.withColumn("__end", end)
         .withColumn("__rate", rate)
         .withColumn("copies", (crossed(F.col("__end")) - crossed(F.col("__end") - 1)).cast("int"))
-        .drop("__band", "__salt", "__text", "__start", "__end", "__rate", "b_source", "b_band", "b_salt")
+        .select(*restored([c for c in docs.columns if c not in ADDED], USED), *ADDED)
     )
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, each row as often as it is taken."""
     return (
-        with_copies(docs, **settings)
+        with_copies(packed(docs, USED), **settings)
         .where("copies > 0")
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*docs.columns)
+        .select(*restored(docs.columns, USED))
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.llm.components import connected_components
-from aerowx.llm.corpus import documents, settled, slices
+from aerowx.llm.corpus import documents, packed, restored, settled, slices
 from aerowx.llm.hashing import ngrams, word_hashes
 
 WORDS = 5
@@ -233,9 +233,10 @@ def one_of_each_group(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     """The row with the smallest ``doc_id`` of each group of similar texts, unchanged; of repeated rows one."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     kept = similar_groups(docs, threshold).groupBy("group").agg(F.min(order).alias("first")).select("first.row_key")
+    used = ["doc_id", "text"]
     return (
-        docs.withColumn("row_key", _row_key()).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"])
-        .select(*docs.columns)
+        packed(docs, used).withColumn("row_key", _row_key()).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"])
+        .select(*restored(docs.columns, used))
     )
 
 

@@ -17,7 +17,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm.corpus import documents
+from aerowx.llm.corpus import documents, packed, restored
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,7 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     then place; matches of one rule don't overlap. Null and empty texts have
     none. Other columns stay; a column named ``secrets`` is replaced.
     """
-    keyed = docs.withColumn("__key", F.md5(F.coalesce("text", F.lit(""))))
+    keyed = packed(docs, ["text"]).withColumn("__key", F.md5(F.coalesce("text", F.lit(""))))
     indexed = [r.kind for r in rules if required_trigrams(r.pattern)]
     if indexed:
         hits = candidates(keyed.select(F.col("__key").alias("text_key"), "text"), rules)
@@ -187,7 +187,7 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     ]
     everything = F.array_sort(reduce(F.concat, spans))
     kept = [c for c in docs.columns if c != "secrets"]
-    return found.withColumn("secrets", everything).select(*kept, "secrets")
+    return found.withColumn("secrets", everything).select(*restored(kept, ["text"]), "secrets")
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
@@ -195,7 +195,8 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secre
 
     Texts without secrets stay as they are. ``n_chars``, if there, is counted anew.
     """
-    found = with_secrets(docs, rules)
+    used = [c for c in ("text", "n_chars") if c in docs.columns]
+    found = with_secrets(packed(docs, used), rules)
 
     def step(at: Column, span: Column) -> Column:
         between = F.substring(F.col("text"), at["stop"] + 1, span["start"] - at["stop"])
@@ -210,7 +211,7 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secre
     if "n_chars" in docs.columns:
         changed = F.when(F.size("secrets") == 0, F.col("n_chars")).otherwise(F.length("text"))
         clean = clean.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+    return clean.select(*restored(docs.columns, used))
 
 
 def _listed(spans: Column) -> Column:

@@ -105,33 +105,26 @@ def conform_layout(
     """Map one header layout onto the canonical columns.
 
     ``archive_months`` maps archive paths to their (year, month); rows of other
-    archives get null year and month. The mapping is a literal map lookup, so
-    no join is planned for it.
+    archives get null year and month. There are one or two archives a month, so
+    the rows meet them in a broadcast join.
     """
     found, missing = _resolve(layout.columns, CANONICAL_FIELDS)
     if missing:
         raise MissingFieldsError({"layout": missing})
     src = F.col(SOURCE_FILE).cast("string") if SOURCE_FILE in layout.columns else F.lit(None).cast("string")
-    if archive_months:
-        pairs = []
-        for path, (y, m) in sorted(archive_months.items()):
-            pairs += [F.lit(path), F.struct(F.lit(y).alias("y"), F.lit(m).alias("m"))]
-        ym = F.element_at(F.create_map(*pairs), src)
-        year, month = ym.getField("y"), ym.getField("m")
-    else:
-        year = month = F.lit(None)
-    cols = [
-        year.cast("int").alias("year"),
-        month.cast("int").alias("month"),
-        src.alias(SOURCE_FILE),
-    ]
+    cols = [src.alias(SOURCE_FILE)]
     cols += [_convert(f, F.col(found[f])).alias(f) for f in CANONICAL_FIELDS]
     if with_optional:
         opt, _ = _resolve(layout.columns, OPTIONAL_FIELDS)
         for f in OPTIONAL_FIELDS:
             c = F.col(opt[f]).cast("string") if f in opt else F.lit(None).cast("string")
             cols.append(c.alias(f))
-    return layout.select(*cols)
+    rows = layout.select(*cols)
+    if not archive_months:
+        return rows.select(F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"), "*")
+    listed = [(path, year, month) for path, (year, month) in archive_months.items()]
+    months = layout.sparkSession.createDataFrame(listed, f"{SOURCE_FILE} string, year int, month int")
+    return rows.join(F.broadcast(months), SOURCE_FILE, "left").select("year", "month", *rows.columns)
 
 
 def check_layouts(layouts: Iterable[DataFrame]) -> None:

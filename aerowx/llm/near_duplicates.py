@@ -39,10 +39,10 @@ TARGET_RECALL = 0.995
 #: Standard errors by which an estimate from signatures may miss the threshold and still count as a candidate.
 MARGIN = 4
 
-#: Different texts of one prefix or cluster that are compared in one group, and rows that one task takes on average.
+#: Different texts of one prefix or cluster that are compared in one group, and full parts that one task takes on average.
 PART_ROWS = 1000
 PART_SHINGLES = 4_000_000
-TASK_ROWS = 8000
+TASK_PARTS = 8
 
 _VALUES = TREES * LABEL
 _FACTORS = (np.random.default_rng(17).integers(1, 1 << 31, _VALUES, np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -95,22 +95,34 @@ def _signed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _compared(rows: DataFrame, group: str, load: Column, compare: Callable, schema: str) -> DataFrame:
-    """``compare`` applied to all rows of every ``group``, in parts that meet pairwise where ``load`` sums above 1.
+def _dealt(rows: DataFrame, group: str, load: Column) -> DataFrame:
+    """The rows of every ``group`` in parts, one where ``load`` sums to 1 or less, repeated for each ``tile`` of two parts.
 
-    ``compare`` gets the rows of one or two parts and a mask of their pairs to
-    look at. Many small groups share one task.
+    Tiles are dealt to as many values of ``task`` as keep each at a few full parts on average.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("members"), F.ceil(F.sum(load)).alias("parts")).where("members > 1")
+    sizes = (
+        rows.groupBy(group).agg(F.count("*").alias("members"), F.sum(load).alias("load")).where("members > 1")
+        .withColumn("parts", F.ceil("load"))
+    )
     own, other = F.col("own"), F.col("other")
-    dealt = (
-        rows.join(sizes.drop("members"), group)
+    # Every row is repeated once for each part of its group.
+    tasks = int((sizes.agg(F.sum(F.col("load") * F.col("parts"))).first()[0] or 0) // TASK_PARTS) + 1
+    return (
+        rows.join(sizes.drop("members", "load"), group)
         .withColumn("own", F.pmod(F.xxhash64("code"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .withColumn("tile", F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
+        .withColumn("task", F.pmod("tile", F.lit(tasks)))
         .drop("other", "parts", group)
     )
-    tasks = max(1, rows.count() // TASK_ROWS)
+
+
+def _compared(rows: DataFrame, group: str, load: Column, compare: Callable, schema: str) -> DataFrame:
+    """``compare`` applied to all rows of every ``group``, in parts that meet pairwise where ``load`` sums above 1.
+
+    ``compare`` gets the rows of one or two parts and a mask of their pairs to
+    look at. Many small groups share one task.
+    """
 
     def work(batch: pd.DataFrame) -> pd.DataFrame:
         batch = batch.drop_duplicates(["tile", "code"]).sort_values("tile", ignore_index=True)
@@ -125,7 +137,7 @@ def _compared(rows: DataFrame, group: str, load: Column, compare: Callable, sche
                 found += compare({c: v[start:stop] for c, v in columns.items()}, pairs)
         return pd.DataFrame(found, columns=[c.split()[0] for c in schema.split(", ")])
 
-    return dealt.groupBy(F.pmod("tile", F.lit(tasks)).alias("task")).applyInPandas(work, schema)
+    return _dealt(rows, group, load).groupBy("task").applyInPandas(work, schema)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from aerowx.llm import near_duplicates as nd
 
 
@@ -34,6 +36,13 @@ def test_links_equal_brute_force_also_in_parts(spark, monkeypatch):
     assert [found[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def test_tasks_of_a_large_cluster_grow_in_number_not_in_size(spark):
+    rows = spark.range(400).selectExpr("cast(cast(id as string) as binary) as code", "'one' as cluster")
+    tasks = nd._dealt(rows, "cluster", F.lit(1 / 10)).groupBy("task").count()
+    found = [r["count"] for r in tasks.collect()]
+    assert sum(found) == 400 * 40 and max(found) < 400
+
+
 def test_one_of_each_group_stays(odd_docs, empty):
     kept = nd.one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -98,6 +98,7 @@ def _signed(docs: DataFrame) -> DataFrame:
 def _dealt(rows: DataFrame, group: str, load: Column) -> DataFrame:
     """The rows of every ``group`` in parts, one where ``load`` sums to 1 or less, repeated for each ``tile`` of two parts.
 
+    ``within`` marks the tiles that compare a part with itself; in the others either part may be empty.
     Tiles are dealt to as many values of ``task`` as keep each at a few full parts on average.
     """
     sizes = (
@@ -112,6 +113,7 @@ def _dealt(rows: DataFrame, group: str, load: Column) -> DataFrame:
         .withColumn("own", F.pmod(F.xxhash64("code"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .withColumn("tile", F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
+        .withColumn("within", own == other)
         .withColumn("task", F.pmod("tile", F.lit(tasks)))
         .drop("other", "parts", group)
     )
@@ -133,8 +135,9 @@ def _compared(rows: DataFrame, group: str, load: Column, compare: Callable, sche
         for start, stop in zip(starts[:-1], starts[1:]):
             if stop - start > 1:
                 side = own[start:stop]
-                pairs = side[:, None] != side if side.min() != side.max() else ~np.eye(stop - start, dtype=bool)
-                found += compare({c: v[start:stop] for c, v in columns.items()}, pairs)
+                pairs = ~np.eye(stop - start, dtype=bool) if columns["within"][start] else side[:, None] != side
+                if pairs.any():
+                    found += compare({c: v[start:stop] for c, v in columns.items()}, pairs)
         return pd.DataFrame(found, columns=[c.split()[0] for c in schema.split(", ")])
 
     return _dealt(rows, group, load).groupBy("task").applyInPandas(work, schema)

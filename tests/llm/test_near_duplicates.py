@@ -43,6 +43,13 @@ def test_tasks_of_a_large_cluster_grow_in_number_not_in_size(spark):
     assert sum(found) == 400 * 40 and max(found) < 400
 
 
+def test_pairs_in_one_of_several_parts_count_once(spark, monkeypatch):
+    monkeypatch.setattr(nd, "PART_SHINGLES", 60)  # two texts fill more than one part
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) + end for i in range(12) for end in ("", " more")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.n_links for r in nd.similar_groups(docs).collect()} == {1}
+
+
 def test_one_of_each_group_stays(odd_docs, empty):
     kept = nd.one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -30,7 +30,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video select option textarea button datalist".split())
 OUTSIDE = frozenset("nav footer aside form menu dialog".split())
 MAIN = frozenset("article main".split())
-# Words in class, id and role that mark an element as something beside the main text.
+# Elements that may stand in a head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
+# Names in class, id and role that mark an element as something beside the main text.
 OUTSIDE_WORDS = frozenset(
     "ad ads adbox adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs captcha comment comments "
     "consent cookie cookies copyright disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation "
@@ -38,6 +40,8 @@ OUTSIDE_WORDS = frozenset(
     "respond replies reply search share sharing sidebar signup skip social sponsor sponsored subscribe subscription "
     "teaser toolbar widget widgets".split()
 )
+# Words that may stand beside those in one name, as in main-menu; others change its meaning, as in has-sidebar.
+NEUTRAL_WORDS = frozenset("site main primary secondary top bottom bar list item items box block area section links form text".split())
 # Frequent words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset(
     """a about all also an and are as at be been but by can for from had has have he her his if in into is it its more no not of
@@ -55,6 +59,7 @@ STOP_WORDS = frozenset(
 
 _WORDS = re.compile(r"[^\W\d_]+")
 _SPACE = re.compile(r"\s+")
+_NOT_LETTERS = re.compile(r"[^a-z]+")
 
 
 @dataclass(frozen=True)
@@ -68,21 +73,37 @@ class Thresholds:
     many_stop_words: float = 0.25
 
 
+def _named_outside(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a whole name in class, id or role stands for something beside the main text."""
+    for key, value in attrs:
+        if value and key in ("class", "id", "role"):
+            for name in value.lower().split():
+                words = set(filter(None, _NOT_LETTERS.split(name)))
+                if words & OUTSIDE_WORDS and words <= OUTSIDE_WORDS | NEUTRAL_WORDS:
+                    return True
+    return False
+
+
 class _Blocks(HTMLParser):
     """Collects (text, characters in links, part) per block.
 
     The part is 0 outside any main element, else the number of that element;
-    blocks that stand in boilerplate elements have part -1.
+    blocks that stand in boilerplate elements have part -1. The names of the
+    elements numbered in ``wrappers`` don't count. ``found`` numbers those around
+    a main element that only a name or a form hides.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
-        self._open: list[tuple[str, int]] = [("", 0)]  # tag and the part within it
+        self.mains = 0
+        self.found: set[int] = set()
+        self._wrappers = wrappers
+        self._open: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, the part within it, and the element's number
+        self._count = 0
         self._text: list[str] = []
         self._linked = 0
         self._links = 0
-        self._mains = 0
 
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self._text)).strip()
@@ -95,16 +116,25 @@ class _Blocks(HTMLParser):
         part = self._open[-1][1]
         if part == -2 or tag in HIDDEN:
             return -2
-        if part == -1 or tag in ("html", "body"):
+        if part == -1:
+            if tag in MAIN:
+                self._find_wrappers()
+            return part
+        if tag in ("html", "body"):
             return part
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        if tag in OUTSIDE or tag == "header" and part == 0 or OUTSIDE_WORDS.intersection(re.split(r"[^a-z]+", names)):
-            return -1
         if tag in MAIN:
-            self._mains += 1
-            return self._mains
+            self.mains += 1
+            return self.mains
+        wraps = self._count in self._wrappers
+        if tag in OUTSIDE and not (wraps and tag == "form") or tag == "header" and part == 0 or not wraps and _named_outside(attrs):
+            return -1
         return part
 
+    def _find_wrappers(self) -> None:
+        tag, _, number = next(e for e in self._open if e[1] == -1)
+        if number not in self.found and (tag == "form" or tag not in OUTSIDE and tag != "header"):
+            self.found.update(e[2] for e in self._open)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag == "br":
@@ -112,12 +142,15 @@ class _Blocks(HTMLParser):
             elif tag not in INLINE:
                 self._end_block()
             return
+        if tag == "body" or self._open[-1][0] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
+        self._count += 1
         part = self._part(tag, attrs)
         if tag not in INLINE or part != self._open[-1][1]:
             self._end_block()
         if tag == "p" and self._open[-1][0] == "p":
             self._open.pop()
-        self._open.append((tag, part))
+        self._open.append((tag, part, self._count))
         self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -127,7 +160,7 @@ class _Blocks(HTMLParser):
         if place:
             if self._open[place][1] != self._open[-1][1] or self._open[place - 1][1] != self._open[-1][1]:
                 self._end_block()
-            self._links -= sum(t == "a" for t, _ in self._open[place:])
+            self._links -= sum(t == "a" for t, *_ in self._open[place:])
             del self._open[place:]
 
     def handle_data(self, data: str) -> None:
@@ -145,6 +178,10 @@ def blocks_of(html: str) -> list[tuple[str, int, int]]:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
+    if parser.found and not parser.mains:  # all main elements stand in wrappers with misleading names
+        parser = _Blocks(frozenset(parser.found))
+        parser.feed(html)
+        parser.close()
     return parser.blocks
 
 

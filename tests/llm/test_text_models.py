@@ -58,6 +58,22 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_under_misleading_names_and_in_pages_without_end_of_head():
+    page = f"<html><head><title>T</title>%s<p>{LONG}</p>%s<div id='comments'><article class='comment'>{LONG}</article></div>"
+    for before, after in [
+        ("</head><body><article class='has-sidebar'>", "</article>"),
+        ("</head><body><article class='share'>", "</article>"),
+        ("</head><body><div id='page' class='no-sidebar'><article>", "</article></div>"),
+        ("</head><body><div class='sidebar'><div class='widget'><main>", "</main></div></div>"),
+        ("</head><body><form><main>", "</main></form>"),
+        ("<body><article>", "</article>"),
+        ("<article>", "</article>"),
+    ]:
+        assert html_text.main_text(page % (before, after)).startswith(LONG), before
+    assert html_text.main_text(page % ("<body><div class='no-sidebar'>", "</div>")).startswith(LONG)
+    assert html_text.main_text(f"<div class='main-menu'>{LONG}</div><aside><article>{LONG}</article></aside>") == ""
+
+
 def test_preference_pairs(spark):
     # Invented chat turns.
     schema = "conv_id long, turn long, role string, text string"

@@ -3,13 +3,15 @@
 A page is cut into blocks of text at its block-level tags. The first pass looks
 at each block alone: where it stands in the page, the share of its text inside
 links, its length and its share of stop words make it content, boilerplate, or
-leave it open. In the second pass an open block takes the label of the nearest
-decided blocks before and after it, within the same part of the page.
+leave it open. In the second pass an open block is content if the nearest block
+decided by its text, before or after it in the same part of the page, is content.
+Where most text is in a language without known stop words, length alone decides.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -193,29 +195,36 @@ def _first_pass(text: str, linked: int, part: int, t: Thresholds) -> bool | None
         return None
     words = _WORDS.findall(text.lower())
     stop_words = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-    if stop_words >= t.many_stop_words or stop_words >= t.few_stop_words and len(text) >= t.long:
-        return True
-    return None if part or stop_words >= t.few_stop_words else False
+    return stop_words >= t.many_stop_words or stop_words >= t.few_stop_words and len(text) >= t.long or None
 
 
 def main_text(html: str | None, thresholds: Thresholds = Thresholds()) -> str:
     """The content blocks of a page in order, joined by one space."""
     blocks = blocks_of(html or "")
     first = [_first_pass(*b, thresholds) for b in blocks]
-    parts = [max(0, b[2]) for b in blocks]
+    balance: Counter[int] = Counter()  # by part: long open text less that of content
+    for (text, _, part), own in zip(blocks, first):
+        if own or own is None and len(text) >= thresholds.short:
+            balance[part] += -len(text) if own else len(text)
+    first = [
+        True if own is None and len(text) >= thresholds.short and balance[part] > 0 else own
+        for (text, _, part), own in zip(blocks, first)
+    ]
     nearest = []
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         label: dict[int, bool] = {}
         seen: list[bool | None] = [None] * len(blocks)
         for i in order:
-            if first[i] is not None:
-                label[parts[i]] = first[i]
-            seen[i] = label.get(parts[i])
+            part = blocks[i][2]
+            if part >= 0 and first[i] is not None:
+                label[part] = first[i]
+            seen[i] = label.get(part)
         nearest.append(seen)
+    undecided = not any(first)  # a page of short blocks only
     kept = []
     for (text, _, part), own, before, after in zip(blocks, first, *nearest):
         if own is None:  # inside a main element only boilerplate on both sides outweighs it
-            own = part > 0 and (before is not False or after is not False) or bool(before and after)
+            own = undecided or before or after or part > 0 and None in (before, after)
         if own:
             kept.append(text)
     return " ".join(kept)

@@ -54,10 +54,21 @@ def test_main_text():
     body = f"<h1>A  title</h1><p>{LONG}</p><p>Short &amp; <b>bo</b>ld.</p><p>{LONG}<br>End"
     want = f"A title {LONG} Short & bold. {LONG} End"
     assert html_text.main_text(PAGE % f"<article>{body}</article>") == want
-    assert html_text.main_text(PAGE % f"<div>{body}</div>").startswith(LONG)
+    assert html_text.main_text(PAGE % f"<div>{body}</div>") == want
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_in_languages_without_known_stop_words():
+    menu = "<ul><li><a href='/'>Start</a></li></ul>"
+    polish = "Miasto leżało nad rzeką, a jego mieszkańcy przez wiele lat budowali mosty, młyny oraz drewniane domy."
+    chinese = "这座城市位于河边，居民们多年来一直在建造桥梁、磨坊和木屋。"
+    for text in (polish, chinese, chinese * 4):
+        body = f"<h1>1</h1><p>{text}</p><p>{text}</p><p>2</p>"
+        want = f"1 {text} {text} 2"
+        assert html_text.main_text(PAGE % f"<div>{body}</div>") == want
+        assert html_text.main_text(PAGE % f"{menu}<div>{body}</div>{menu}") == want
+
+
 def test_main_text_under_misleading_names_and_in_pages_without_end_of_head():
     page = f"<html><head><title>T</title>%s<p>{LONG}</p>%s<div id='comments'><article class='comment'>{LONG}</article></div>"
     for before, after in [

@@ -37,8 +37,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}+"),
 )
+#: A private key up to its END line. Where that is missing, its header lines and base64 text:
+#: long runs, and shorter ones before a long one or the end of their line.
+#: Line breaks may be escaped; possessive groups keep the search linear and off the stack.
+_BREAK = r"""(?:[\s"'+,>]|\\[nrt])"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?=[\s\S]{0,100000}?-----END )[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}*+[A-Za-z]++-[A-Za-z]++:[^\r\n\\]*+)*+"
+    rf"(?:{_BREAK}++(?:[A-Za-z0-9+/=]{{16,}}+|[A-Za-z0-9+/=]++(?=[\x20\"']*+(?:[\r\n\\]|\Z|[A-Za-z0-9+/]{{16}}))))*+)"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),

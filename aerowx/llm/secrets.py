@@ -57,7 +57,7 @@ RULES = BASE_RULES + MORE_RULES
 
 SPAN = "array<struct<start:int,stop:int,place:int,kind:string>>"
 
-#: A pattern with more alternatives than this counts as free text at that point.
+#: Where a pattern would get more alternatives than this, those so far stay and free text follows.
 MOST_ALTERNATIVES = 64
 
 # An alternative is a tuple of literal runs with unknown text between them.
@@ -66,7 +66,9 @@ _EMPTY, _GAP = [("",)], [("", "")]
 
 def _join(left: list[tuple], right: list[tuple]) -> list[tuple]:
     if len(left) * len(right) > MOST_ALTERNATIVES:
-        return _join(left, _GAP) if len(left) <= MOST_ALTERNATIVES // 2 else _GAP
+        if len(left) > MOST_ALTERNATIVES:
+            return _GAP
+        right = _GAP
     return [a[:-1] + (a[-1] + b[0],) + b[1:] for a in left for b in right]
 
 

@@ -1,9 +1,10 @@
-"""Joining texts whose word 5-grams overlap, through a MinHash LSH forest.
+"""Joining texts whose word 5-grams overlap, through MinHash LSH with fixed bands.
 
 Every text gets a signature of small MinHash values, split into the labels of
 several trees. Texts under the same label prefix in any tree are candidates.
-Prefixes start at full length and shorten until pairs at the threshold meet in
-some tree with the target recall. Candidates whose signatures disagree clearly
+All prefixes have the greatest length at which pairs at the threshold meet in
+some tree with the target recall. Stopping at longer ones for texts that have
+matches already would lose their less similar links. Candidates whose signatures disagree clearly
 are dropped; the rest form clusters, within which every pair of different texts
 is verified on the exact sets of 5-grams.
 

@@ -4,9 +4,9 @@ Every text gets a signature of small MinHash values, split into the labels of
 several trees. Texts under the same label prefix in any tree are candidates.
 All prefixes have the greatest length at which pairs at the threshold meet in
 some tree with the target recall. Stopping at longer ones for texts that have
-matches already would lose their less similar links. Candidates whose signatures disagree clearly
-are dropped; the rest form clusters, within which every pair of different texts
-is verified on the exact sets of 5-grams.
+matches already would lose their less similar links. Candidates whose
+signatures disagree clearly are dropped; the rest form clusters, within which
+every pair of different texts is verified on the exact sets of 5-grams.
 
 Texts with equal sets are one class from the start, so copies are never
 compared with each other. Prefixes or clusters with very many different texts

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 
+def finite(x: Column) -> Column:
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+
+
 def one_per_id(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding``, one row per id; of differing repeats always the same one stays."""
     return vectors.groupBy("vec_id").agg(F.min_by("embedding", F.xxhash64("embedding")).alias("embedding"))
@@ -15,7 +19,6 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
 
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows with an id and a finite vector that isn't zero, all of the most frequent length."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     good = vectors.where(
         F.col("vec_id").isNotNull() & F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
     )

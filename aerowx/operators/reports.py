@@ -40,6 +40,44 @@ def delay_crosstab(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out
 
 
+def delays_with_subtotals(enriched: DataFrame) -> DataFrame:
+    """Late and other arrivals by weather for every month, carrier and departure airport, with all subtotals.
+
+    ``all_months``, ``all_carriers`` and ``all_origins`` say what a row sums up, so
+    a missing value in the data never looks like a total. Rows are counted once,
+    at the finest level; the other levels add up those counts.
+    """
+    good = F.col("bad_wx_flag") == 0
+    counts = {"good_not_late": good & ~_late(), "good_late": good & _late(), "bad_not_late": _bad() & ~_late(), "bad_late": _bad() & _late()}
+    parts = enriched.groupBy("year", "month", "OP_UNIQUE_CARRIER", "ORIGIN").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    levels = {"all_months": "archive_month", "all_carriers": "OP_UNIQUE_CARRIER", "all_origins": "ORIGIN"}
+    return (
+        parts.withColumn("archive_month", F.struct("year", "month")).cube(*levels.values())
+        .agg(*[(F.grouping(c) == 1).alias(n) for n, c in levels.items()], *[F.sum(n).alias(n) for n in counts])
+        .select(*levels, "archive_month.year", "archive_month.month", "OP_UNIQUE_CARRIER", "ORIGIN", *counts)
+    )
+
+
+def weather_delay_cost(enriched: DataFrame) -> DataFrame:
+    """Arrival delay of flights in adverse weather beyond the mean of the same route and hour in good weather, per ORIGIN.
+
+    Flights without a counterpart in good weather count as ``adverse`` only.
+    """
+    good = F.col("bad_wx_flag") == 0
+    hours = enriched.where("ARR_DELAY is not null").groupBy("ORIGIN", "DEST", "hour").agg(
+        F.count_if(_bad()).alias("adverse"), F.sum(F.when(_bad(), F.col("ARR_DELAY"))).alias("delay"),
+        F.avg(F.when(good, F.col("ARR_DELAY"))).alias("usual"),
+    )
+    compared = F.when(F.col("usual").isNotNull(), F.col("adverse"))
+    return (
+        hours.where("adverse > 0").groupBy("ORIGIN").agg(
+            F.sum("adverse").alias("adverse"), F.coalesce(F.sum(compared), F.lit(0)).alias("compared"),
+            F.sum(F.col("delay") - F.col("adverse") * F.col("usual")).alias("extra_minutes"),
+        )
+        .withColumn("extra_per_flight", ratio(F.col("extra_minutes"), F.col("compared")))
+    )
+
+
 def delays_by_month(enriched: DataFrame) -> DataFrame:
     """Late and other arrivals per archive month and adverse-weather flag, and
     how many of these rows have an aircraft that no registry knows."""

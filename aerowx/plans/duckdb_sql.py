@@ -441,7 +441,7 @@ arr AS (
 SELECT CAST(coalesce(w.wx_score, 0) AS TINYINT) AS arr_wx, count_if(NOT {_LATE}) AS not_late, count_if({_LATE}) AS late,
        count_if(w.wx_score IS NULL) AS unmatched
 FROM arr LEFT JOIN wxa w ON w.station = arr.DEST AND w.ts_utc = arr.arr_hour GROUP BY 1"""
-ADVERSE_WEATHER_SPELLS = f"""{_UTC_BASE},
+_SPELLS = """
 bad AS (SELECT DISTINCT station, ts_utc FROM wxm WHERE wx_score = 1 AND ts_utc IS NOT NULL),
 starts AS (
   SELECT *, row_number() OVER (PARTITION BY station ORDER BY ts_utc) AS n FROM bad b
@@ -451,7 +451,8 @@ ends AS (
   SELECT *, row_number() OVER (PARTITION BY station ORDER BY ts_utc) AS n FROM bad b
   WHERE NOT EXISTS (SELECT 1 FROM bad p WHERE p.station = b.station AND p.ts_utc = b.ts_utc + INTERVAL 1 HOUR)
 ),
-spells AS (SELECT s.station, s.ts_utc AS start_utc, e.ts_utc AS end_utc FROM starts s JOIN ends e USING (station, n))
+spells AS (SELECT s.station, s.ts_utc AS start_utc, e.ts_utc AS end_utc FROM starts s JOIN ends e USING (station, n))"""
+ADVERSE_WEATHER_SPELLS = f"""{_UTC_BASE}, {_SPELLS}
 SELECT s.station, s.start_utc, s.end_utc, 1 + date_diff('hour', s.start_utc, s.end_utc) AS hours,
        count(f.dep_utc) AS flights, count_if({_LATE}) AS late
 FROM spells s LEFT JOIN dep f
@@ -530,8 +531,131 @@ SELECT a.year, a.month, {_FLIGHT_DATE.format(c='a.FL_DATE')} AS flight_date, a.O
 FROM allrows a JOIN kinds k ON k.path = a.source_file JOIN both_kinds b ON b.year = a.year AND b.month = a.month
 GROUP BY ALL"""
 
+SORT_WEATHER = INGEST_WEATHER_MONTHS
+DELAY_REPORT_WITH_SUBTOTALS = f"""{_BASE}
+SELECT grouping(year) = 1 AS all_months, grouping(OP_UNIQUE_CARRIER) = 1 AS all_carriers, grouping(ORIGIN) = 1 AS all_origins,
+       year, month, OP_UNIQUE_CARRIER, ORIGIN,
+       count_if(bad_wx_flag = 0 AND NOT {_LATE}) AS good_not_late, count_if(bad_wx_flag = 0 AND {_LATE}) AS good_late,
+       count_if(bad_wx_flag = 1 AND NOT {_LATE}) AS bad_not_late, count_if(bad_wx_flag = 1 AND {_LATE}) AS bad_late
+FROM enr GROUP BY CUBE ((year, month), OP_UNIQUE_CARRIER, ORIGIN)"""
+WEATHER_DELAY_COST = f"""{_BASE},
+bad AS (SELECT row_number() OVER () AS id, * FROM enr WHERE bad_wx_flag = 1 AND ARR_DELAY IS NOT NULL),
+peers AS (
+  SELECT b.id, avg(g.ARR_DELAY) AS usual FROM bad b JOIN enr g
+    ON g.ORIGIN IS NOT DISTINCT FROM b.ORIGIN AND g.DEST IS NOT DISTINCT FROM b.DEST AND g.hour = b.hour
+  WHERE g.bad_wx_flag = 0 AND g.ARR_DELAY IS NOT NULL GROUP BY b.id
+)
+SELECT b.ORIGIN, count(*) AS adverse, count(p.id) AS compared, sum(b.ARR_DELAY - p.usual) AS extra_minutes,
+       sum(b.ARR_DELAY - p.usual) / nullif(count(p.id), 0) AS extra_per_flight
+FROM bad b LEFT JOIN peers p USING (id) GROUP BY b.ORIGIN"""
+
+
+def _rate_before(keys: str) -> str:
+    """Share of late rows of the same group on earlier days."""
+    over = f"OVER (PARTITION BY {keys} ORDER BY flight_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"
+    dated = "flight_date IS NOT NULL"
+    return (
+        f"CASE WHEN {dated} THEN sum(CAST({_LATE} AND {dated} AS INTEGER)) {over} / "
+        f"nullif(CAST(count(flight_date) {over} AS DOUBLE), 0) END"
+    )
+
+
+DELAY_MODEL_FEATURES = f"""{_BASE}
+SELECT year, month, flight_date, hour, OP_UNIQUE_CARRIER, TAIL_STD, ORIGIN, DEST, MANUFACTURER, MODEL, wx_score,
+       wx_score_DESTWX, bad_wx_flag, {_rate_before('OP_UNIQUE_CARRIER')} AS carrier_late_rate,
+       {_rate_before('ORIGIN, DEST')} AS route_late_rate, {_rate_before('MANUFACTURER, MODEL')} AS model_late_rate,
+       CAST({_LATE} AS TINYINT) AS late
+FROM enr"""
+_MERGED_HOURS = """
+merged AS (
+  SELECT m.IATA AS station, s.ts_utc, arg_max(s.wx_score, (s.file_name, s.line_no)) AS wx_score
+  FROM scored s JOIN smap m ON m.USAF = s.USAF AND m.WBAN = s.WBAN WHERE s.ts_utc IS NOT NULL GROUP BY ALL
+)"""
+
+
+def _known(end: str, name: str) -> str:
+    """The latest observation at one end of each flight, at most three hours old."""
+    return f"""
+{name} AS (
+  SELECT d.id, arg_max(m.wx_score, m.ts_utc) AS score, date_diff('hour', max(m.ts_utc), any_value(date_trunc('hour', d.dep_utc))) AS age
+  FROM flown_at d JOIN merged m ON m.station = d.{end} AND m.ts_utc <= date_trunc('hour', d.dep_utc)
+    AND m.ts_utc >= date_trunc('hour', d.dep_utc) - INTERVAL 3 HOUR
+  GROUP BY d.id
+)"""
+
+
+ENRICH_WITH_LAST_KNOWN_WEATHER = f"""{_UTC_BASE}, {_MERGED_HOURS},
+flown_at AS (SELECT row_number() OVER () AS id, * FROM dep), {_known('ORIGIN', 'at_origin')}, {_known('DEST', 'at_dest')}
+SELECT {_FLIGHT_COLS}, dep_utc, o.score AS wx_score, o.age AS wx_age_hours, d.score AS wx_score_DESTWX, d.age AS wx_age_hours_DESTWX,
+       CAST(coalesce(o.score, 0) | coalesce(d.score, 0) AS TINYINT) AS bad_wx_flag
+FROM flown_at f LEFT JOIN at_origin o ON o.id = f.id LEFT JOIN at_dest d ON d.id = f.id"""
+AIRCRAFT_PARKED_IN_ADVERSE_WEATHER = f"""{_UTC_BASE}, {_SPELLS},
+went AS (
+  SELECT DISTINCT f.TAIL_STD, f.ORIGIN, f.DEST, f.dep_utc + to_microseconds(CAST(f.DEP_DELAY * 60000000 AS BIGINT)) AS left_utc,
+         f.dep_utc + to_minutes(b.block_minutes) + to_microseconds(CAST(f.ARR_DELAY * 60000000 AS BIGINT)) AS arrived_utc
+  FROM dep f LEFT JOIN route_block_times b ON b.origin = f.ORIGIN AND b.dest = f.DEST
+  WHERE f.TAIL_STD <> '' AND f.dep_utc IS NOT NULL AND f.DEP_DELAY IS NOT NULL
+),
+next_one AS (
+  SELECT a.TAIL_STD, a.DEST AS station, a.arrived_utc, min(n.left_utc) AS left_utc
+  FROM went a JOIN went n ON n.TAIL_STD = a.TAIL_STD AND n.left_utc >= a.arrived_utc GROUP BY ALL
+),
+stood AS (
+  SELECT * FROM next_one s WHERE EXISTS (
+    SELECT 1 FROM went n WHERE n.TAIL_STD = s.TAIL_STD AND n.ORIGIN = s.station AND n.left_utc = s.left_utc)
+)
+SELECT p.station, p.start_utc, s.TAIL_STD, s.arrived_utc, s.left_utc,
+       date_diff('microsecond', greatest(p.start_utc, s.arrived_utc), least(p.end_utc + INTERVAL 1 HOUR, s.left_utc)) / 60000000.0 AS minutes
+FROM spells p JOIN stood s ON s.station = p.station AND greatest(p.start_utc, s.arrived_utc) < least(p.end_utc + INTERVAL 1 HOUR, s.left_utc)"""
+# Each chain is walked leg by leg from its first.
+DELAY_CHAINS = f"""WITH RECURSIVE {_UTC_BASE.removeprefix('WITH ')},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY TAIL_STD, dep_utc
+    ORDER BY ORIGIN NULLS LAST, DEST NULLS LAST, ARR_DELAY DESC NULLS LAST, DEP_DELAY DESC NULLS LAST, bad_wx_flag DESC) AS rn
+  FROM uenr WHERE TAIL_STD <> '' AND dep_utc IS NOT NULL
+),
+leg AS (
+  SELECT *, row_number() OVER (PARTITION BY TAIL_STD ORDER BY dep_utc) AS n FROM ranked WHERE rn = 1
+),
+onward AS (
+  SELECT a.TAIL_STD, a.n, b.dep_utc, b.DEST, b.DEP_DELAY FROM leg a JOIN leg b ON b.TAIL_STD = a.TAIL_STD AND b.n = a.n + 1
+  WHERE b.dep_utc <= a.dep_utc + INTERVAL 24 HOUR AND b.ORIGIN = a.DEST AND a.ARR_DELAY > 30 AND b.DEP_DELAY > 30
+),
+walk AS (
+  SELECT l.TAIL_STD, l.n AS first_n, l.n, 1 AS legs, l.DEST AS last_dest, CAST(0 AS DOUBLE) AS passed_on FROM leg l
+  WHERE NOT EXISTS (SELECT 1 FROM onward o WHERE o.TAIL_STD = l.TAIL_STD AND o.n = l.n - 1)
+  UNION ALL
+  SELECT w.TAIL_STD, w.first_n, w.n + 1, w.legs + 1, o.DEST, w.passed_on + o.DEP_DELAY
+  FROM walk w JOIN onward o ON o.TAIL_STD = w.TAIL_STD AND o.n = w.n
+)
+SELECT l.TAIL_STD, l.dep_utc AS start_utc, l.ORIGIN, l.DEST, l.ARR_DELAY AS first_delay, l.bad_wx_flag AS weather_began,
+       max(w.legs) AS legs, arg_max(w.last_dest, w.legs) AS last_dest, max(w.passed_on) AS passed_on
+FROM walk w JOIN leg l ON l.TAIL_STD = w.TAIL_STD AND l.n = w.first_n GROUP BY ALL HAVING max(w.legs) > 1"""
+
+# The enriched rows once more, from the fallback archives, under the name ``enr1``.
+_FIRST_EDITION = _BASE.removeprefix("WITH ").replace("ORDER BY priority, path", "ORDER BY priority DESC, path DESC")
+APPLY_REPUBLISHED_MONTH = f"""WITH first_edition AS (WITH {_FIRST_EDITION} SELECT * FROM enr),
+second_edition AS ({_BASE} SELECT * FROM enr),
+sizes AS (
+  SELECT year, month, flight_date, hour, ORIGIN, DEST, TAIL_STD, ARR_DELAY, bad_wx_flag, count_if(e = 1) AS before, count_if(e = 2) AS after
+  FROM (SELECT 1 AS e, * FROM first_edition UNION ALL SELECT 2, * FROM second_edition) GROUP BY ALL
+)
+SELECT flight_date, ORIGIN, CAST(sum(greatest(before - after, 0)) AS BIGINT) AS removed,
+       CAST(sum(greatest(after - before, 0)) AS BIGINT) AS added, CAST(sum(after) AS BIGINT) AS rows,
+       CAST(coalesce(sum(after) FILTER (ARR_DELAY > 30), 0) AS BIGINT) AS late,
+       CAST(coalesce(sum(after) FILTER (bad_wx_flag = 1), 0) AS BIGINT) AS bad_rows
+FROM sizes GROUP BY flight_date, ORIGIN"""
+
 # Statements by the name of the job they describe.
 BY_JOB = {
+    "apply_republished_month": APPLY_REPUBLISHED_MONTH,
+    "sort_weather": SORT_WEATHER,
+    "delay_report_with_subtotals": DELAY_REPORT_WITH_SUBTOTALS,
+    "weather_delay_cost": WEATHER_DELAY_COST,
+    "delay_model_features": DELAY_MODEL_FEATURES,
+    "enrich_with_last_known_weather": ENRICH_WITH_LAST_KNOWN_WEATHER,
+    "aircraft_parked_in_adverse_weather": AIRCRAFT_PARKED_IN_ADVERSE_WEATHER,
+    "delay_chains": DELAY_CHAINS,
     "utc_aligned_enrich_flights": UTC_ALIGNED_ENRICH_FLIGHTS,
     "arrival_weather_crosstab": ARRIVAL_WEATHER_CROSSTAB,
     "adverse_weather_spells": ADVERSE_WEATHER_SPELLS,

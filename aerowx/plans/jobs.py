@@ -8,6 +8,7 @@ rows. Month-scoped jobs default to every month with a usable archive.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,16 @@ from aerowx.operators import airports as ap
 from aerowx.operators import quality as qa
 from aerowx.operators import reports as rp
 from aerowx.operators import risk as rk
-from aerowx.operators import gaps
+from aerowx.operators import confidence, features, gaps, known_weather, rotations
 from aerowx.operators import stations as st
 from aerowx.operators import utc
 from aerowx.operators import weather as wx
 from aerowx.operators.enrich import ENRICHED_COLUMNS
-from aerowx.plans.station_hours import merge_station_hours
+from aerowx.plans.editions import daily_counts, store_edition
+from aerowx.plans.station_hours import latest_lines, merge_station_hours
 from aerowx.plans.storage import settled, store_months, store_root, table_exists, text_exists, write_partitions
 from aerowx.plans.study import Study
-from aerowx.sources.archives import ArchivePlan, Month, select_flight_source as _select
+from aerowx.sources.archives import ArchivePlan, Month, fallback_archives, select_flight_source as _select
 from aerowx.sources.flights import FLIGHT_COLUMNS, ingest_flight_months as _ingest
 from aerowx.sources.tables import Tables
 
@@ -292,6 +294,26 @@ def ingest_coverage(spark: SparkSession, folder: str, months: Months = None) ->
     )
 
 
+def delay_report_with_subtotals(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Late arrivals by weather per month, carrier and departure airport, with all subtotals in one table."""
+    return rp.delays_with_subtotals(_enriched(spark, folder, months))
+
+
+def weather_delay_cost(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Minutes of arrival delay that adverse weather costs each departure airport."""
+    return rp.weather_delay_cost(_enriched(spark, folder, months))
+
+
+def carrier_gap_confidence(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Each carrier's late-rate gap between adverse and good weather, with its 95 % range."""
+    return confidence.gap_confidence(_enriched(spark, folder, months), "OP_UNIQUE_CARRIER")
+
+
+def delay_model_features(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Training rows for delay models, from the stored enriched flights."""
+    return features.delay_features(enrich_flights(spark, folder, months))
+
+
 # ------------------------------------------------------- the UTC clock ---
 
 
@@ -318,9 +340,36 @@ def knock_on_delays(spark: SparkSession, folder: str, months: Months = None) ->
     return utc.knock_on_delays(settled(utc.aircraft_legs(Study(spark, folder, months).utc_enriched)))
 
 
+def delay_chains(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Runs of late flights of an aircraft, traced back to the delay that began them."""
+    return rotations.delay_chains(Study(spark, folder, months).utc_enriched)
+
+
+def aircraft_parked_in_adverse_weather(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Which aircraft stood at an airport during each spell of adverse weather, and for how long."""
+    study = Study(spark, folder, months)
+    grounded = rotations.stays(utc.with_arrival(study.departures, study.tables.block_times))
+    return rotations.parked_in_spells(utc.adverse_spells(study.weather, study.departures), grounded)
+
+
 # -------------------------------------------------------- weather gaps ---
 
 
+def enrich_with_last_known_weather(
+    spark: SparkSession, folder: str, months: Months = None, *, max_age_hours: int = 3
+) -> DataFrame:
+    """Flights with the weather of their departure hour or, in a gap, the last known before it."""
+    study = Study(spark, folder, months)
+    stations = study.stations_flown.select(F.col("IATA").alias("station"), "USAF", "WBAN")
+    observed = latest_lines(study.scored_weather()).join(stations, ["USAF", "WBAN"])
+    return known_weather.enrich_with_last_known(study.departures, observed, max_age_hours)
+
+
+def sort_weather(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Scored weather of the flown airports, each station's observations together and in time order."""
+    return wx.sort_weather(Study(spark, folder, months).weather)
+
+
 def airports_without_weather(
     spark: SparkSession, folder: str, months: Months = None, *, strict: bool = False
 ) -> DataFrame:
@@ -561,6 +610,21 @@ def backfill_enriched_history(
     return _stored_enriched(spark, path, study.months)
 
 
+def apply_republished_month(
+    spark: SparkSession, folder: str, months: Months = None, *, store: str | None = None
+) -> DataFrame:
+    """Store each month from its fallback archive, then replace it by its preferred one and correct the daily counts.
+
+    ``store`` is a folder that already holds editions; by default a new one is begun.
+    """
+    root = store or f"{store_root(spark, folder)}/editions-{uuid.uuid4().hex}"
+    preferred = Study(spark, folder, months)
+    first = Study(spark, folder, archives=fallback_archives(preferred.tables.archives, preferred.months))
+    for edition, study in enumerate([first, preferred], start=1):
+        store_edition(study.enriched, study.flights, root, preferred.months, edition)
+    return daily_counts(spark, root, edition=2)
+
+
 # ----------------------------------------------------------- risk model ---
 
 

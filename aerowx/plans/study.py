@@ -33,6 +33,7 @@ class Study:
         months: Iterable[Month] | None = None,
         *,
         with_optional: bool = False,
+        archives: ArchivePlan | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -40,10 +41,11 @@ class Study:
         self._months = None if months is None else [tuple(m) for m in months]
         self.with_optional = with_optional
         self._counts: dict[str, int] = {}
+        self._archives = archives
 
     @cached_property
     def archive_plan(self) -> ArchivePlan:
-        return plan_archives(self.tables.archives, self._months)
+        return self._archives or plan_archives(self.tables.archives, self._months)
 
     @property
     def months(self) -> list[Month]:

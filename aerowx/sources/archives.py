@@ -74,3 +74,10 @@ def plan_archives(archives: DataFrame, months: Iterable[Month] | None = None) ->
         if missing:
             raise MissingArchiveError(missing)
     return ArchivePlan({chosen[m]: m for m in wanted})
+
+
+def fallback_archives(archives: DataFrame, months: Iterable[Month]) -> ArchivePlan:
+    """The usable archive with the largest priority of each month, which is the first to be published."""
+    wanted = {(int(y), int(m)) for y, m in months}
+    last = archives.where("length > 0").groupBy("year", "month").agg(F.max_by("path", F.struct("priority", "path")).alias("path"))
+    return ArchivePlan({r.path: (r.year, r.month) for r in last.collect() if (r.year, r.month) in wanted})

@@ -6,6 +6,9 @@ links, its length and its share of stop words make it content, boilerplate, or
 leave it open. In the second pass an open block is content if the nearest block
 decided by its text, before or after it in the same part of the page, is content.
 Where most text is in a language without known stop words, length alone decides.
+An article element says itself what belongs to the main text: all of it but for
+elements that hold something else. Where main elements have most of the text,
+blocks outside them are boilerplate.
 """
 
 from __future__ import annotations
@@ -75,10 +78,19 @@ class Thresholds:
     many_stop_words: float = 0.25
 
 
-def _named_outside(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether a whole name in class, id or role stands for something beside the main text."""
+# Elements of running text; a name says how they look, not what they hold.
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figure figcaption table".split())
+
+
+def _named_outside(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> bool:
+    """Whether a whole name in class, id or role stands for something beside the main text.
+
+    Inside a main element an id is where links lead to, and running text is part of it.
+    """
+    if inside and tag in TEXT_TAGS:
+        return False
     for key, value in attrs:
-        if value and key in ("class", "id", "role"):
+        if value and key in (("class", "role") if inside else ("class", "id", "role")):
             for name in value.lower().split():
                 words = set(filter(None, _NOT_LETTERS.split(name)))
                 if words & OUTSIDE_WORDS and words <= OUTSIDE_WORDS | NEUTRAL_WORDS:
@@ -99,10 +111,12 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
         self.mains = 0
+        self.articles: set[int] = set()  # those main elements that are articles
         self.found: set[int] = set()
         self._wrappers = wrappers
         self._open: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, the part within it, and the element's number
         self._count = 0
+        self._tags: Counter[str] = Counter()  # open elements by tag
         self._text: list[str] = []
         self._linked = 0
         self._links = 0
@@ -124,11 +138,13 @@ class _Blocks(HTMLParser):
             return part
         if tag in ("html", "body"):
             return part
-        if tag in MAIN:
+        if tag in MAIN and not (part > 0 and _named_outside(tag, attrs, True)):
             self.mains += 1
+            if tag == "article":
+                self.articles.add(self.mains)
             return self.mains
         wraps = self._count in self._wrappers
-        if tag in OUTSIDE and not (wraps and tag == "form") or tag == "header" and part == 0 or not wraps and _named_outside(attrs):
+        if tag in OUTSIDE and not (wraps and tag == "form") or tag == "header" and part == 0 or not wraps and _named_outside(tag, attrs, part > 0):
             return -1
         return part
 
@@ -152,17 +168,23 @@ class _Blocks(HTMLParser):
             self._end_block()
         if tag == "p" and self._open[-1][0] == "p":
             self._open.pop()
+            self._tags["p"] -= 1
         self._open.append((tag, part, self._count))
+        self._tags[tag] += 1
         self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
-        place = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag), 0)
+        place = 0
+        if self._tags[tag]:
+            place = next(i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag)
         if tag not in INLINE:
             self._end_block()
         if place:
             if self._open[place][1] != self._open[-1][1] or self._open[place - 1][1] != self._open[-1][1]:
                 self._end_block()
-            self._links -= sum(t == "a" for t, *_ in self._open[place:])
+            closed = Counter(t for t, *_ in self._open[place:])
+            self._links -= closed["a"]
+            self._tags.subtract(closed)
             del self._open[place:]
 
     def handle_data(self, data: str) -> None:
@@ -176,7 +198,8 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
-def blocks_of(html: str) -> list[tuple[str, int, int]]:
+def blocks_of(html: str) -> tuple[list[tuple[str, int, int]], set[int]]:
+    """The blocks of a page, and the parts that are articles."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
@@ -184,7 +207,7 @@ def blocks_of(html: str) -> list[tuple[str, int, int]]:
         parser = _Blocks(frozenset(parser.found))
         parser.feed(html)
         parser.close()
-    return parser.blocks
+    return parser.blocks, parser.articles
 
 
 def _first_pass(text: str, linked: int, part: int, t: Thresholds) -> bool | None:
@@ -200,8 +223,11 @@ def _first_pass(text: str, linked: int, part: int, t: Thresholds) -> bool | None
 
 def main_text(html: str | None, thresholds: Thresholds = Thresholds()) -> str:
     """The content blocks of a page in order, joined by one space."""
-    blocks = blocks_of(html or "")
-    first = [_first_pass(*b, thresholds) for b in blocks]
+    blocks, articles = blocks_of(html or "")
+    first = [b[2] in articles or _first_pass(*b, thresholds) for b in blocks]
+    within, beside = (sum(len(b[0]) for b, own in zip(blocks, first) if own and (b[2] > 0) == main) for main in (True, False))
+    if within > beside:
+        first = [own if b[2] else False for b, own in zip(blocks, first)]
     balance: Counter[int] = Counter()  # by part: long open text less that of content
     for (text, _, part), own in zip(blocks, first):
         if own or own is None and len(text) >= thresholds.short:

@@ -458,7 +458,8 @@ SELECT s.station, s.start_utc, s.end_utc, 1 + date_diff('hour', s.start_utc, s.e
 FROM spells s LEFT JOIN dep f
   ON f.ORIGIN = s.station AND f.dep_utc >= s.start_utc AND f.dep_utc < s.end_utc + INTERVAL 1 HOUR
 GROUP BY s.station, s.start_utc, s.end_utc"""
-KNOCK_ON_DELAYS = f"""{_UTC_BASE},
+# Flights by aircraft, and the departure of each one's previous legs.
+_LEGS = f"""
 legs AS (
   SELECT row_number() OVER () AS id, * FROM (
     SELECT {_FLIGHT_COLS}, TAIL_STD, dep_utc, max(bad_wx_flag) AS bad FROM uenr
@@ -468,7 +469,8 @@ prev AS (
   SELECT f.id, max(p.dep_utc) AS at FROM legs f JOIN legs p
     ON p.TAIL_STD = f.TAIL_STD AND p.dep_utc < f.dep_utc AND p.dep_utc >= f.dep_utc - INTERVAL 24 HOUR
   GROUP BY f.id
-),
+)"""
+KNOCK_ON_DELAYS = f"""{_UTC_BASE}, {_LEGS},
 turns AS (
   SELECT f.id, f.ORIGIN, coalesce(any_value(f.DEP_DELAY) > 30, false) AS left_late,
          bool_or(coalesce(i.ARR_DELAY > 30, false)) AS came_late,
@@ -719,7 +721,10 @@ BY_JOB = {
 }
 
 # Building blocks for statements composed elsewhere: the enriched rows (``enr``)
-# and the scored weather lines (``scored``) as common table expressions.
+# the scored weather lines (``scored``), the rows enriched on the UTC clock (``uenr``)
+# and the legs of each aircraft (``legs``, ``prev``) as common table expressions.
 ENRICHED_BASE = _BASE
 SCORED_BASE = "WITH " + _SCORED
+UTC_ENRICHED_BASE = _UTC_BASE
+AIRCRAFT_LEGS = _LEGS
 LATE_TEST = _LATE

@@ -8,7 +8,6 @@ workers get it with the function and sum the rows of each text's n-grams.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ LONGEST = 3
 PIECE = 1 << 18
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -102,7 +100,7 @@ def classifier(model: Model) -> Callable[[str], Column]:
         for batch in texts:
             rows = []
             for text in batch:
-                if not text or not model.languages or not _LETTER.search(text):
+                if not text or not model.languages or not any(map(str.isalpha, text)):
                     rows.append((UNKNOWN, 0.0))
                     continue
                 log = model.log_prior.copy()

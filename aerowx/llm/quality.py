@@ -2,9 +2,11 @@
 
 Two generative models over hashed word unigrams and bigrams, one of texts
 labelled good and one of the whole corpus, give each document the mean log
-ratio of their probabilities: its importance weight is that mean times
-``sharpness``. Gumbel noise on the log weights and a cut at the k-th largest
-sum draw k documents without replacement, in proportion to their weights. k is
+ratio of their probabilities. Its importance weight is the likelihood ratio of
+a passage of ``passage`` words and pairs with that mean, so that the length of a
+text doesn't count. Gumbel noise on the log weights and a cut at the k-th largest
+sum draw k documents without replacement, in proportion to their weights: near
+the cut chance decides, far from it hardly ever. k is
 the number of documents whose ratio passes the cut that best separates the
 labelled good from the labelled bad. Half of the labelled rows teach the good
 model, the other half sets the cut, so unlabelled texts are judged alike.
@@ -25,6 +27,9 @@ from aerowx.sources.tables import read_table
 
 BUCKETS = 1 << 16
 
+#: Words and pairs whose likelihood ratio weighs a document.
+PASSAGE = 100
+
 #: Labelled documents that the good model and the cut are fitted on, at most.
 LABELLED_ROWS = 50_000
 
@@ -127,34 +132,34 @@ def kth_largest(values: DataFrame, k: int) -> float:
     return low
 
 
-def _with_key(docs: DataFrame, model: np.ndarray, sharpness: float, seed: int) -> DataFrame:
+def _with_key(docs: DataFrame, model: np.ndarray, passage: int, seed: int) -> DataFrame:
     """Adds ``log_ratio`` and ``key``, the log weight with Gumbel noise fixed by the row and ``seed``."""
     uniform = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     scored = docs.withColumn("log_ratio", log_ratio(model)("text"))
-    return scored.withColumn("key", sharpness * F.col("log_ratio") - F.log(-F.log(uniform)))
+    return scored.withColumn("key", passage * F.col("log_ratio") - F.log(-F.log(uniform)))
 
 
 def draw(
-    docs: DataFrame, labels: DataFrame, sharpness: float = 1000.0, seed: int = 11, labelled_rows: int = LABELLED_ROWS
+    docs: DataFrame, labels: DataFrame, passage: int = PASSAGE, seed: int = 11, labelled_rows: int = LABELLED_ROWS
 ) -> tuple[DataFrame, np.ndarray, float]:
     """Scores of all documents (``doc_id``, ``log_ratio``, ``key``), the model, and the least key drawn."""
     sample = settled(label_sample(labels, labelled_rows))
     model = fit(docs, sample)
-    scores = settled(_with_key(docs.select("doc_id", "text"), model, sharpness, seed).drop("text"))
+    scores = settled(_with_key(docs.select("doc_id", "text"), model, passage, seed).drop("text"))
     known = scores.join(F.broadcast(sample.where("not teaches")), "doc_id").select("log_ratio", "good").dropna().limit(2 * labelled_rows).toPandas()
     cut = best_cut(known["log_ratio"].to_numpy(), known["good"].to_numpy(bool))
     return scores, model, kth_largest(scores, scores.where(F.col("log_ratio") >= float(cut)).count())
 
 
-def resample(docs: DataFrame, labels: DataFrame, sharpness: float = 1000.0, seed: int = 11) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, passage: int = PASSAGE, seed: int = 11) -> DataFrame:
     """The rows of ``docs`` that are drawn, unchanged.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 is good); ids may repeat or be
     unknown. Null texts and texts without any word are never drawn. Equal rows
     are drawn together. Without both good and bad labels all others stay.
     """
-    _, model, least = draw(docs, labels, sharpness, seed)
-    kept = _with_key(docs.withColumnsRenamed({c: f"own_{c}" for c in ("log_ratio", "key") if c in docs.columns}), model, sharpness, seed)
+    _, model, least = draw(docs, labels, passage, seed)
+    kept = _with_key(docs.withColumnsRenamed({c: f"own_{c}" for c in ("log_ratio", "key") if c in docs.columns}), model, passage, seed)
     return kept.where(F.col("key") >= float(least)).drop("log_ratio", "key").withColumnsRenamed(
         {f"own_{c}": c for c in ("log_ratio", "key") if c in docs.columns}
     )

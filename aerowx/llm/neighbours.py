@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aerowx.llm.corpus import settled
 from aerowx.llm.hilbert import hilbert_keys
-from aerowx.llm.vectors import cosine, matrix, met_in_blocks, one_per_id, unit, usable
+from aerowx.llm.vectors import cosine, matrix, met_in_blocks, of_each_length, one_per_id, unit, usable
 from aerowx.sources.tables import read_table
 
 CURVES = 8
@@ -106,19 +106,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, target: float =
     """The ``k`` nearest vectors of each query by cosine: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``; a query doesn't find the
-    vector of its own id. Repeated ids count once. Vectors that are null, zero,
-    not finite, or not of the usual length are neither queries nor found. Fewer
-    than ``k`` candidates are all returned; ties go to the smaller id.
+    vector of its own id. Repeated ids count once. Vectors are compared with
+    others of their length; those that are null, zero or not finite are neither
+    queries nor found. Fewer than ``k`` candidates are all returned; ties go to
+    the smaller id.
     """
     usable_rows = settled(usable(one_per_id(vectors)))
     asked = settled(usable_rows.join(queries.select("vec_id").distinct(), "vec_id", "left_semi"))
     # Of equal vectors, no query needs more than the k + 1 smallest ids.
     copies = W.partitionBy("embedding").orderBy("vec_id")
     index = settled(usable_rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"))
-    first = index.select("embedding").first()
-    if first is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    curves = Curves.random(len(first["embedding"]))
+
+    def search(alike: DataFrame) -> DataFrame:
+        length = len(alike.first()["embedding"])
+        return _along_curves(alike, asked.where(F.size("embedding") == length), length, k, target)
+
+    return of_each_length(index, search, "query_id long, rank int, vec_id long, score double")
+
+
+def _along_curves(index: DataFrame, asked: DataFrame, length: int, k: int, target: float) -> DataFrame:
+    """``nearest`` for vectors of one length."""
+    curves = Curves.random(length)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

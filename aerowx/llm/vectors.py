@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +21,20 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows with an id and a finite vector that isn't zero, all of the most frequent length."""
-    good = vectors.where(
+    """Rows with an id and a finite vector that isn't zero."""
+    return vectors.where(
         F.col("vec_id").isNotNull() & F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
     )
-    length = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("embedding") == (length["n"] if length else 0))
+
+
+def of_each_length(vectors: DataFrame, work: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """The results of ``work`` for the vectors of every length, which are comparable only with each other.
+
+    A table holds a few lengths at most, one for each model that made its vectors.
+    """
+    lengths = sorted(r["n"] for r in vectors.select(F.size("embedding").alias("n")).distinct().collect())
+    found = [work(vectors.where(F.size("embedding") == n)) for n in lengths]
+    return reduce(DataFrame.union, found) if found else vectors.sparkSession.createDataFrame([], schema)
 
 
 def matrix(embeddings) -> np.ndarray:

@@ -2,6 +2,7 @@ import numpy as np
 
 from aerowx.llm.hilbert import hilbert_keys
 from aerowx.llm.neighbours import nearest
+from aerowx.llm import vector_links
 from aerowx.llm.vector_links import deduplicate
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -46,3 +47,39 @@ def test_links_equal_brute_force(spark):
     assert found[470].component_id == 0 and not found[470].kept and found[0].kept
     assert all(found[i].n_links == 0 and found[i].kept for i in (1000, 1001, 1002, 1003, 1004, None))
     assert deduplicate(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_few_visited_cells_find_the_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL_ROWS", 8)
+    monkeypatch.setattr(vector_links, "BLOCK_ROWS", 5)  # large groups are cut into blocks
+    draws = np.random.default_rng(4)
+    rows = draws.normal(size=(2000, 12))
+    rows[1000:1600] = rows[:600] + draws.normal(scale=0.3, size=(600, 12))
+    rows[1600:] = rows[0] + draws.normal(scale=0.2, size=(400, 12))  # one large group
+    rows = rows.astype(np.float32).astype(float)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+
+    index = vector_links.fit(rows, len(rows), 0.9)
+    assert len(index.first) ** 2 > 200 and index.visits < len(index.first) ** 2 / 2
+    found = {r.vec_id: r for r in deduplicate(spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], SCHEMA)).collect()}
+    links = np.array([found[i].n_links for i in range(len(rows))])
+    assert (links <= true).all() and links.sum() >= 0.99 * true.sum()
+
+
+def test_visits_are_counted_as_they_are_listed():
+    draws = np.random.default_rng(5)
+    rows = draws.normal(size=(300, 10))
+    index = vector_links.fit(rows, 20_000, 0.9)
+    order = index.visited(rows, len(index.first) ** 2)
+    assert (np.sort(order, axis=1) == np.arange(len(index.first) ** 2)).all()
+    assert (index.place_of(order[:, 7], rows) == 8).all()
+
+
+def test_vectors_meet_others_of_their_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.1, 0.0]), (5, [0.0, 1.0, 0.0]), (6, [3.0]), (7, [])]
+    vectors = spark.createDataFrame(rows, SCHEMA).selectExpr("vec_id", "embedding", "'x' as cell", "1 as copies")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in deduplicate(vectors).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6), 7: (0, 7)}
+    near = {(r.query_id, r.vec_id) for r in nearest(vectors, vectors).collect()}
+    assert near == {(1, 2), (2, 1), (3, 4), (3, 5), (4, 3), (4, 5), (5, 3), (5, 4)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerowx.llm.corpus import settled
+from aerowx.llm.corpus import looked_up, settled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     first ties all larger neighbours of a node to its smallest neighbour, then
     the node and its smaller neighbours likewise (large star, small star). The
     components never change, and after about log n rounds every node is tied
-    directly to the smallest of its own. A node with very many links is
-    only ever aggregated and joined, never gathered.
+    directly to the smallest of its own. The links of a node with very many
+    stay spread over all tasks.
     """
     state = settled(_ordered(links))
     seen = None
@@ -24,9 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = now
         both = state.union(state.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = looked_up(both, least, "a", 2 * now[0]).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        small = looked_up(large, least, "a", now[0]).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         state = settled(_ordered(small))
     return state.select(F.col("a").alias("node"), F.col("b").alias("component")).union(state.select("b", "b").distinct())
 

@@ -25,6 +25,29 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: A key with more than this share of all rows counts as frequent, so there are fewer than 1000 of them.
+FREQUENT = 0.001
+
+#: Rows that one task can take in any case, even if all have the same key.
+TASK_ROWS = 100_000
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: str, total: int | None = None, how: str = "inner") -> DataFrame:
+    """``rows`` (``total`` of them) with the columns of ``table``, which has each ``key`` once; ``how`` is inner or left.
+
+    Only the entries of frequent keys are broadcast to the rows, so no task
+    gathers all rows of one key. Rows without a key aren't moved at all.
+    """
+    total = rows.count() if total is None else total
+    if total <= TASK_ROWS:
+        return rows.join(table, key, how)
+    frequent = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > total * FREQUENT).select(key)
+    entries = table.join(F.broadcast(frequent), key, "left_semi")
+    others = rows.where(F.col(key).isNotNull()).join(F.broadcast(entries.select(key)), key, "left_anti").join(table, key, how)
+    found = rows.join(F.broadcast(entries), key).unionByName(others)
+    return found if how == "inner" else found.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def packed(df: DataFrame, used: Sequence[str]) -> DataFrame:
     """The columns ``used`` of ``df``, and all others in the struct ``aside``.
 

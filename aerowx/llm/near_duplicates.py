@@ -1,12 +1,13 @@
-"""Joining texts whose word 5-grams overlap, through MinHash LSH with fixed bands.
+"""Joining texts whose word 5-grams overlap, through a MinHash LSH forest.
 
 Every text gets a signature of small MinHash values, split into the labels of
 several trees. Texts under the same label prefix in any tree are candidates.
-All prefixes have the greatest length at which pairs at the threshold meet in
-some tree with the target recall. Stopping at longer ones for texts that have
-matches already would lose their less similar links. Candidates whose
-signatures disagree clearly are dropped; the rest form clusters, within which
-every pair of different texts is verified on the exact sets of 5-grams.
+The search starts at full labels, where close copies meet, and then shortens
+the prefixes until the target recall is reached. It is measured on sampled
+texts, each with counterparts that are just similar enough. On the way up,
+prefixes whose texts are all of one cluster already aren't compared again.
+Candidates whose signatures disagree clearly are dropped; the rest form
+clusters, within which different texts are verified on the exact sets of 5-grams.
 
 Texts with equal sets are one class from the start, so copies are never
 compared with each other. Prefixes or clusters with very many different texts
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.llm.components import connected_components
-from aerowx.llm.corpus import documents, packed, restored, settled, slices
+from aerowx.llm.corpus import documents, looked_up, packed, restored, settled, slices
 from aerowx.llm.hashing import ngrams, word_hashes
 
 WORDS = 5
@@ -37,6 +38,11 @@ LABEL = 8  # values in the label of one tree
 #: Share of pairs just at the threshold that must meet in some tree.
 TARGET_RECALL = 0.995
 
+#: Texts that recall is measured on, at most, the counterparts of each, and the least 5-grams that such a text has.
+MEASURED_TEXTS = 1000
+COUNTERPARTS = 4
+MEASURED_SIZE = 10
+
 #: Standard errors by which an estimate from signatures may miss the threshold and still count as a candidate.
 MARGIN = 4
 
@@ -65,10 +71,23 @@ def signature(found: np.ndarray) -> bytes:
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
-def prefix_length(threshold: float) -> int:
-    """The longest prefix under which pairs at the threshold meet with the target recall."""
+def shared_prefix(a: bytes, b: bytes) -> int:
+    """The length of the longest label prefix that two signatures share in any tree."""
+    same = (np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)).reshape(TREES, LABEL)
+    return int(np.logical_and.accumulate(same, axis=1).sum(axis=1).max())
+
+
+def measured_prefixes(found: np.ndarray, threshold: float) -> list[int]:
+    """The prefix that a set of 5-grams shares with each of its random subsets whose similarity to it is ``threshold``."""
+    draws, own = np.random.default_rng(len(found)), signature(found)
+    size = int(np.ceil(threshold * len(found)))
+    return [shared_prefix(own, signature(draws.choice(found, size, replace=False))) for _ in range(COUNTERPARTS)]
+
+
+def prefix_length(threshold: float, measured: np.ndarray) -> int:
+    """Shortens full labels until pairs at the threshold meet with the target recall, both as ``measured`` and as expected."""
     length = LABEL
-    while length > 1 and 1 - (1 - threshold**length) ** TREES < TARGET_RECALL:
+    while length > 1 and min(1 - (1 - threshold**length) ** TREES, (measured >= length).mean() if len(measured) else 1) < TARGET_RECALL:
         length -= 1
     return length
 
@@ -110,7 +129,7 @@ def _dealt(rows: DataFrame, group: str, load: Column) -> DataFrame:
     # Every row is repeated once for each part of its group.
     tasks = int((sizes.agg(F.sum(F.col("load") * F.col("parts"))).first()[0] or 0) // TASK_PARTS) + 1
     return (
-        rows.join(sizes.drop("members", "load"), group)
+        looked_up(rows, sizes.drop("members", "load"), group)
         .withColumn("own", F.pmod(F.xxhash64("code"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .withColumn("tile", F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
@@ -158,13 +177,19 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return root
 
 
-def _clusters(classes: DataFrame, threshold: float) -> DataFrame:
-    """``code`` and ``cluster`` of all texts that may be similar to another one."""
-    length = prefix_length(threshold)
-    label = lambda tree: F.concat(F.lit(bytes([tree])), F.substring("signature", tree * LABEL + 1, length))
-    prefixes = classes.select("code", F.explode(F.array(*map(label, range(TREES)))).alias("prefix"))
-    shared = prefixes.groupBy("prefix").count().where("count > 1").select("prefix")
-    met = settled(prefixes.join(shared, "prefix").join(classes.select("code", "signature"), "code"))
+def _measured(keyed: DataFrame, classes: DataFrame, threshold: float) -> np.ndarray:
+    """Prefixes shared by sampled texts and their counterparts, which are made where the texts are."""
+    sample = classes.where(F.col("size") >= MEASURED_SIZE).orderBy("code").limit(MEASURED_TEXTS).select("row_key")
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"prefix": [n for text in batch["text"] for n in measured_prefixes(shingles(text), threshold)]}, dtype="int32")
+
+    return keyed.join(F.broadcast(sample), "row_key").select("text").mapInPandas(measure, "prefix int").toPandas()["prefix"].to_numpy()
+
+
+def _clusters(classes: DataFrame, threshold: float, length: int) -> DataFrame:
+    """``code`` and ``cluster`` of all texts that may be similar to another one, found under prefixes down to ``length``."""
     error = (threshold * (1 - threshold) / _VALUES) ** 0.5
     least = (threshold - MARGIN * error) * _VALUES
 
@@ -175,12 +200,21 @@ def _clusters(classes: DataFrame, threshold: float) -> DataFrame:
         root = _roots((agree >= least) & pairs)
         return [(codes[i], codes[r]) for i, r in enumerate(root) if i != r]
 
-    links = _compared(met, "prefix", F.lit(1 / PART_ROWS), compare, "a binary, b binary")
-    return connected_components(links).withColumnsRenamed({"node": "code", "component": "cluster"})
-
-
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of all pairs of sets."""
+    signed = classes.select("code", "signature")
+    found = None
+    for size in sorted({LABEL, length}, reverse=True):
+        label = lambda tree: F.concat(F.lit(bytes([tree])), F.substring("signature", tree * LABEL + 1, size))
+        known = signed.join(found, "code", "left") if found else signed.withColumn("cluster", F.lit(None).cast("binary"))
+        placed = known.select("code", F.coalesce("cluster", "code").alias("cluster"), F.explode(F.array(*map(label, range(TREES)))).alias("prefix"))
+        undecided = placed.groupBy("prefix").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).where("a < b").select("prefix")
+        met = settled(placed.drop("cluster").join(undecided, "prefix").join(signed, "code"))
+        links = _compared(met, "prefix", F.lit(1 / PART_ROWS), compare, "a binary, b binary")
+        found = connected_components(links.union(found) if found else links).withColumnsRenamed({"node": "code", "component": "cluster"})
+    return found
+
+
+def _overlaps(sets: list[np.ndarray], asked: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the ``asked`` sets with all of them."""
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count > 1
@@ -188,23 +222,43 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     rows, column = rows[shared[column]], place[column[shared[column]]]
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
+    total = np.zeros((len(asked), len(sets)), np.float32)
     width = 4096
     for start in range(0, int(shared.sum()), width):
         first, last = np.searchsorted(column, (start, start + width))
         held = np.zeros((len(sets), min(width, int(shared.sum()) - start)), np.float32)
         held[rows[first:last], column[first:last] - start] = 1
-        total += held @ held.T
+        total += held[asked] @ held.T
     return total
 
 
-def similar_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def _links(sets: list[np.ndarray], threshold: float, every: bool) -> np.ndarray:
+    """Which sets are similar: ``every`` link, or enough of them to connect the same sets.
+
+    In the second case sets like the first one are connected through it, and only
+    the others are compared with all.
+    """
+    sizes = np.array([len(s) for s in sets], np.float64)
+    similar = lambda both, own: both >= threshold * (own + sizes - both) - 1e-6
+    linked, rest = np.zeros((len(sets), len(sets)), bool), np.arange(len(sets))
+    if not every:
+        held, starts = np.isin(np.concatenate(sets), sets[0]), np.cumsum([0, *map(len, sets[:-1])])
+        linked[0] = similar(np.add.reduceat(held, starts, dtype=np.int64), sizes[0])
+        rest = np.flatnonzero(~linked[0])
+    if len(rest):
+        linked[rest] = similar(_overlaps(sets, rest), sizes[rest, None])
+    return linked | linked.T
+
+
+def similar_groups(docs: DataFrame, threshold: float = THRESHOLD, counted: bool = True) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``row_key``, ``n_links`` and ``group``.
 
     Two rows are linked if the Jaccard similarity of their sets of word 5-grams
     (letter case ignored) is ``threshold`` or more; ``n_links`` counts the other
     rows linked to one. Links connect the rows of a group. Null and blank texts
     link with nothing. ``row_key`` tells rows with different ids or texts apart.
+    Unless links are ``counted``, ``n_links`` is null and texts that are already
+    connected aren't compared.
     """
     keyed = docs.select("doc_id", "text").withColumn("row_key", _row_key())
     signed = settled(_signed(keyed))
@@ -213,7 +267,8 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"), F.first("size").alias("size"),
              F.first("signature").alias("signature"))
     )
-    wanted = _clusters(classes, threshold).join(classes.drop("signature"), "code")
+    length = prefix_length(threshold, _measured(keyed, classes, threshold))
+    wanted = _clusters(classes, threshold, length).join(classes.drop("signature"), "code")
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
@@ -225,9 +280,8 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     )
 
     def compare(group: dict[str, np.ndarray], pairs: np.ndarray) -> list[tuple]:
-        codes, sizes = group["code"], group["size"].astype(np.float64)
-        both = _overlaps([np.frombuffer(s, np.uint64) for s in group["shingles"]])
-        linked = (both >= threshold * (sizes[:, None] + sizes - both) - 1e-6) & pairs
+        codes, linked = group["code"], _links([np.frombuffer(s, np.uint64) for s in group["shingles"]], threshold, counted)
+        linked &= pairs if counted else ~np.eye(len(codes), dtype=bool)
         count, root = linked @ group["copies"], _roots(linked)
         return [(codes[i], int(count[i]), codes[root[i]]) for i in np.flatnonzero(count)]
 
@@ -240,15 +294,16 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .select("code", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                 F.hex(F.coalesce("component", "code")).alias("group"))
     )
-    return signed.join(found, "code", "left").select(
-        "doc_id", "row_key", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("group", "row_key").alias("group")
+    n_links = F.coalesce("n_links", F.lit(0)) if counted else F.lit(None).cast("long")
+    return looked_up(signed, settled(found), "code", how="left").select(
+        "doc_id", "row_key", n_links.alias("n_links"), F.coalesce("group", "row_key").alias("group")
     )
 
 
 def one_of_each_group(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The row with the smallest ``doc_id`` of each group of similar texts, unchanged; of repeated rows one."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = similar_groups(docs, threshold).groupBy("group").agg(F.min(order).alias("first")).select("first.row_key")
+    kept = similar_groups(docs, threshold, counted=False).groupBy("group").agg(F.min(order).alias("first")).select("first.row_key")
     used = ["doc_id", "text"]
     return (
         packed(docs, used).withColumn("row_key", _row_key()).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"])
@@ -260,4 +315,4 @@ def join_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the number of others similar to it and the smallest id of its group (``class_id``)."""
     found = settled(similar_groups(documents(spark, folder)))
     smallest = found.groupBy("group").agg(F.min("doc_id").alias("class_id"))
-    return found.join(smallest, "group").select("doc_id", "class_id", "n_links")
+    return looked_up(found, smallest, "group").select("doc_id", "class_id", "n_links")

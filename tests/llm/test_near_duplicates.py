@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from aerowx.llm import near_duplicates as nd
@@ -36,6 +37,36 @@ def test_links_equal_brute_force_also_in_parts(spark, monkeypatch):
     assert [found[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def test_groups_are_the_same_without_counts(spark, monkeypatch):
+    monkeypatch.setattr(nd, "PART_ROWS", 20)
+    draws = random.Random(5)
+    text = [f"w{draws.randrange(5000)}" for _ in range(100)]
+    texts = []
+    for i in range(60):  # a chain: each text differs a little from the one before
+        text[draws.randrange(100)] = f"x{i}"
+        texts.append(" ".join(text))
+    texts += [" ".join(f"y{i}z{j}" for j in range(30)) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def groups(counted):
+        found = {}
+        for r in nd.similar_groups(docs, counted=counted).collect():
+            found.setdefault(r.group, set()).add(r.doc_id)
+        return sorted(map(sorted, found.values()))
+
+    assert groups(True) == groups(False)
+    assert len(groups(True)) == 21
+
+
+def test_prefixes_shorten_until_texts_just_similar_enough_meet():
+    sets = [np.unique(np.random.default_rng(i).integers(0, 1 << 63, 200).astype(np.uint64)) for i in range(300)]
+    measured = np.array([n for s in sets for n in nd.measured_prefixes(s, 0.8)])
+    length = nd.prefix_length(0.8, measured)
+    assert 1 < length < nd.LABEL and (measured >= length).mean() >= nd.TARGET_RECALL > (measured >= length + 1).mean()
+    assert nd.prefix_length(0.8, np.minimum(measured, 3)) == 3  # texts that meet less often than expected
+    assert nd.prefix_length(1.0, np.full(9, nd.LABEL)) == nd.LABEL
+
+
 def test_tasks_of_a_large_cluster_grow_in_number_not_in_size(spark):
     rows = spark.range(400).selectExpr("cast(cast(id as string) as binary) as code", "'one' as cluster")
     tasks = nd._dealt(rows, "cluster", F.lit(1 / 10)).groupBy("task").count()

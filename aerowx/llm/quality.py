@@ -95,6 +95,8 @@ def best_cut(scores: np.ndarray, good: np.ndarray, keeping: float = 3.0) -> floa
     """The value that best keeps the good (at or above) and rejects the others (below).
 
     The share of good kept weighs ``keeping`` times the share of others rejected.
+    The cut lies midway between two scores, so that where good and bad are far
+    apart a text a little below the lowest good one still passes.
     """
     if good.all() or not good.any():
         return -np.inf
@@ -103,7 +105,8 @@ def best_cut(scores: np.ndarray, good: np.ndarray, keeping: float = 3.0) -> floa
     kept_good = 1 - (np.cumsum(good) - good) / good.sum()
     rejected = (np.cumsum(~good) - ~good) / (~good).sum()
     first = np.concatenate([[True], scores[1:] > scores[:-1]])
-    return float(scores[np.argmax(np.where(first, keeping * kept_good + rejected, -1))])
+    place = np.argmax(np.where(first, keeping * kept_good + rejected, -1))
+    return float(scores[max(place - 1, 0) : place + 1].mean())
 
 
 def kth_largest(values: DataFrame, k: int) -> float:
@@ -156,7 +159,9 @@ def resample(docs: DataFrame, labels: DataFrame, passage: int = PASSAGE, seed: i
 
     ``labels`` has ``doc_id`` and ``quality`` (1 is good); ids may repeat or be
     unknown. Null texts and texts without any word are never drawn. Equal rows
-    are drawn together. Without both good and bad labels all others stay.
+    are drawn together. Without both good and bad labels all others stay. The
+    corpus model counts every copy, so a text in wording of its own that makes up
+    much of the corpus through copies weighs less and may go with all of them.
     """
     _, model, least = draw(docs, labels, passage, seed)
     kept = _with_key(docs.withColumnsRenamed({c: f"own_{c}" for c in ("log_ratio", "key") if c in docs.columns}), model, passage, seed)

@@ -12,7 +12,7 @@ until enough of them lie inside.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +29,17 @@ from aerowx.sources.tables import read_table
 CURVES = 8
 AXES = 8
 BITS = 7
+KEY_BITS = AXES * BITS
 
 #: Rows of one range of a curve, on average.
 RANGE_ROWS = 2000
 
+#: Stretches that a curve is first cut into, at most. In larger tables each of them holds several ranges.
+STRETCHES = 4096
+
+#: Ends of ranges that are broadcast, at most; beyond that they are joined by a shuffle.
+BROADCAST_MARKS = 1_000_000
+
 #: Queries whose true neighbours set the window, and the share of these to be found.
 MEASURED_QUERIES = 200
 TARGET_RECALL = 0.97
@@ -54,14 +61,14 @@ class Curves:
         rotations = [np.linalg.qr(draws.normal(size=(length, axes)))[0] for _ in range(CURVES)]
         return Curves(np.stack(rotations), draws.uniform(0, 0.5, (CURVES, axes)))
 
-    def keys(self, rows: np.ndarray) -> np.ndarray:
-        """One row of keys per curve. Coordinates spread like 1 / sqrt(length); the cube holds 4 times that each way."""
+    def places(self, rows: np.ndarray) -> np.ndarray:
+        """One row of places per curve: the number of the curve, then the key on it. Coordinates spread like 1 / sqrt(length); the cube holds 4 times that each way."""
         spread = 4 / np.sqrt(rows.shape[1])
         keys = []
         for rotation, shift in zip(self.rotations, self.shifts):
             place = (unit(rows) @ rotation / spread + 1) / 2  # 0 to 1
             cells = np.clip((place + shift) / 1.5 * (1 << BITS), 0, (1 << BITS) - 1)
-            keys.append(hilbert_keys(cells.astype(np.int64), BITS))
+            keys.append(hilbert_keys(cells.astype(np.int64), BITS) + (len(keys) << KEY_BITS))
         return np.stack(keys)
 
 
@@ -124,6 +131,39 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, target: float =
     return of_each_length(index, search, "query_id long, rank int, vec_id long, score double")
 
 
+def _in_ranges(placed: DataFrame, rows: int) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """A function that adds the ``range`` of each ``place``, and the number of ranges of each curve.
+
+    Ranges hold about equal numbers of the ``rows`` vectors ``placed``. Their ends
+    are found in two steps, so that neither the driver nor a task holds more for
+    a larger table: first those of a fixed number of stretches, then those of
+    the ranges inside each stretch.
+    """
+    ranges = max(1, rows // RANGE_ROWS)
+    stretches = min(ranges, STRETCHES)
+    inside = -(-ranges // stretches)
+    shares = [i / stretches for i in range(1, stretches + 1)]
+    curve = F.shiftright("place", KEY_BITS)
+    ends = placed.groupBy(curve.alias("curve")).agg(F.percentile_approx("place", shares, 20 * stretches).alias("ends")).collect()
+    marks = np.sort(np.concatenate([[*r["ends"][:-1], (r["curve"] + 1 << KEY_BITS) - 1] for r in ends])) if ends else np.zeros(0)
+
+    @F.pandas_udf("long")
+    def stretch(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(marks, places))
+
+    parts = [i / inside for i in range(1, inside + 1)]
+    cuts = settled(placed.groupBy(stretch("place").alias("stretch")).agg(F.percentile_approx("place", parts, 20 * inside).alias("cuts")))
+    if CURVES * stretches * inside <= BROADCAST_MARKS:
+        cuts = F.broadcast(cuts)
+
+    def with_range(vectors: DataFrame) -> DataFrame:
+        before = F.least(F.size(F.filter("cuts", lambda end: end < F.col("place"))), F.lit(inside - 1))
+        found = vectors.withColumn("stretch", stretch("place")).join(cuts, "stretch")
+        return found.withColumn("range", F.col("stretch") * inside + before).drop("stretch", "cuts", "place")
+
+    return with_range, stretches * inside
+
+
 def _along_curves(index: DataFrame, asked: DataFrame, length: int, k: int, target: float) -> DataFrame:
     """``nearest`` for vectors of one length."""
     curves = Curves.random(length)
@@ -131,26 +171,13 @@ def _along_curves(index: DataFrame, asked: DataFrame, length: int, k: int, targe
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                for curve, keys in enumerate(curves.keys(matrix(batch["embedding"]))):
-                    yield pd.DataFrame({"curve": curve, "key": keys, "vec_id": batch["vec_id"]})
-
-    ranges = max(1, index.count() // RANGE_ROWS)
-    placed = settled(index.mapInPandas(place, "curve int, key long, vec_id long"))
-    shares = [i / ranges for i in range(1, ranges)] or [1.0]
-    marks = np.array(
-        [r["marks"] for r in placed.groupBy("curve").agg(F.percentile_approx("key", shares, 20 * ranges).alias("marks"))
-         .orderBy("curve").collect()]
-    )  # the ends of the ranges of each curve
-
-    def in_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                for curve, keys in enumerate(curves.keys(matrix(batch["embedding"]))):
-                    at = np.minimum(np.searchsorted(marks[curve], keys), ranges - 1) + curve * ranges
-                    yield batch.assign(range=at)
+                for places in curves.places(matrix(batch["embedding"])):
+                    yield batch.assign(place=places)
 
-    schema = f"vec_id long, embedding {index.schema['embedding'].dataType.simpleString()}, range long"
-    dealt, asking = index.mapInPandas(in_range, schema), asked.mapInPandas(in_range, schema)
+    schema = f"vec_id long, embedding {index.schema['embedding'].dataType.simpleString()}, place long"
+    placed = index.mapInPandas(place, schema)
+    with_range, ranges = _in_ranges(settled(placed.select("place")), index.count())
+    dealt, asking = with_range(placed), with_range(asked.mapInPandas(place, schema))
     sample = settled(asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES))
     true = _true_neighbours(sample.toPandas(), index, k).select("query_id", F.col("vec_id").alias("true_id"))
     theirs = dealt.drop("embedding").withColumnsRenamed({"vec_id": "true_id", "range": "true_range"})

@@ -8,7 +8,9 @@ text doesn't count. Gumbel noise on the log weights and a cut at the k-th larges
 sum draw k documents without replacement, in proportion to their weights: near
 the cut chance decides, far from it hardly ever. k is
 the number of documents whose ratio passes the cut that best separates the
-labelled good from the labelled bad. Half of the labelled rows teach the good
+labelled good from the labelled bad. In the corpus model the near copies of a
+frequent text count as one text together; otherwise a good text would become
+suspect by being copied. Half of the labelled rows teach the good
 model, the other half sets the cut, so unlabelled texts are judged alike.
 """
 
@@ -34,13 +36,37 @@ PASSAGE = 100
 LABELLED_ROWS = 50_000
 
 
-def features(text: str | None) -> np.ndarray:
+#: A wording that more than this share of all texts have is frequent, so there are fewer than 1000 of them.
+FREQUENT = 0.001
+
+#: What a text counts in the corpus model if its wording isn't frequent. Whole numbers add up alike in any order.
+FULL_WEIGHT = 1 << 16
+
+
+def features(tokens: np.ndarray) -> np.ndarray:
     """Buckets of all words, punctuation runs and pairs of neighbours."""
-    tokens = token_hashes(text)
     pairs = ngrams(tokens, 2) if len(tokens) > 1 else tokens[:0]
     return (np.concatenate([tokens, pairs]) % np.uint64(BUCKETS)).astype(np.intp)
 
 
+def wording(tokens: np.ndarray) -> int | None:
+    """The least hash among the runs of five tokens, which near copies mostly share; null without tokens."""
+    return int(ngrams(tokens, 5).min().view(np.int64)) if len(tokens) else None
+
+
+def weights_of_copies(docs: DataFrame) -> dict[int, int]:
+    """What each text of a frequent wording counts, so that together they count as one text."""
+
+    @F.pandas_udf("long")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([wording(token_hashes(text)) for text in texts], dtype="Int64")
+
+    sizes = settled(docs.select(found("text").alias("wording")).dropna().groupBy("wording").count())
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    frequent = sizes.where((F.col("count") > 1) & (F.col("count") > total * FREQUENT)).collect()  # fewer than 1000 rows
+    return {r["wording"]: max(1, FULL_WEIGHT // r["count"]) for r in frequent}
+
+
 def label_sample(labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
     """At most ``rows`` labelled ids, always the same ones, with ``good`` and whether they ``teach`` or set the cut.
 
@@ -54,13 +80,15 @@ def label_sample(labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
 
 def fit(docs: DataFrame, sample: DataFrame, smoothing: float = 1.0) -> np.ndarray:
     """Log ratio of each bucket's share in good texts to its share in all of ``docs``."""
+    weights = weights_of_copies(docs)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         everything, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for text, is_good in zip(batch["text"], batch["good"]):
-                found = np.bincount(features(text), minlength=BUCKETS)
-                everything += found
+                tokens = token_hashes(text)
+                found = np.bincount(features(tokens), minlength=BUCKETS)
+                everything += found * weights.get(wording(tokens), FULL_WEIGHT)
                 if is_good:
                     good += found
         full = np.flatnonzero(everything)
@@ -73,6 +101,7 @@ def fit(docs: DataFrame, sample: DataFrame, smoothing: float = 1.0) -> np.ndarra
         .groupBy("bucket").agg(F.sum("everything").alias("everything"), F.sum("good").alias("good"))
         .toPandas()  # one row per bucket
     )
+    counts["everything"] /= FULL_WEIGHT
     totals = np.full((2, BUCKETS), smoothing)
     totals[:, counts["bucket"]] += counts[["good", "everything"]].to_numpy().T
     good, everything = np.log(totals / totals.sum(axis=1, keepdims=True))
@@ -85,7 +114,7 @@ def log_ratio(model: np.ndarray) -> Callable[[str], Column]:
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            found = map(features, batch)
+            found = (features(token_hashes(text)) for text in batch)
             yield pd.Series([float(model[f].mean(dtype=np.float64)) if len(f) else None for f in found], dtype="float64")
 
     return score
@@ -159,9 +188,7 @@ def resample(docs: DataFrame, labels: DataFrame, passage: int = PASSAGE, seed: i
 
     ``labels`` has ``doc_id`` and ``quality`` (1 is good); ids may repeat or be
     unknown. Null texts and texts without any word are never drawn. Equal rows
-    are drawn together. Without both good and bad labels all others stay. The
-    corpus model counts every copy, so a text in wording of its own that makes up
-    much of the corpus through copies weighs less and may go with all of them.
+    are drawn together. Without both good and bad labels all others stay.
     """
     _, model, least = draw(docs, labels, passage, seed)
     kept = _with_key(docs.withColumnsRenamed({c: f"own_{c}" for c in ("log_ratio", "key") if c in docs.columns}), model, passage, seed)

@@ -26,3 +26,18 @@ def test_draws_differ_near_the_cut_only(spark):
     first, second = ({r.doc_id for r in quality.resample(docs, labels, seed=s).collect()} for s in (1, 2))
     assert first != second and len(first) == len(second)
     assert {i for i in range(500, 600)} <= first & second and not {i for i in range(100)} & (first | second)
+
+
+def test_good_texts_stay_however_often_they_are_copied(spark):
+    """Made-up texts: half of the corpus are near copies of one unlabelled text, good but with words of its own."""
+    draws = np.random.default_rng(2)
+    plain, junk = [f"plain{i}" for i in range(40)], [f"junk{i}" for i in range(40)]
+    own = [f"own{i}" for i in range(20)]
+    good = [" ".join(draws.choice(plain, 80)) for _ in range(100)]
+    bad = [" ".join([*draws.choice(junk, 60), *draws.choice(plain, 20)]) for _ in range(100)]
+    copied = draws.permutation([*own, *draws.choice(plain, 80)])
+    copies = [" ".join(np.where(np.arange(len(copied)) == i % 90, f"edit{i}", copied)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(good + bad + copies)), "doc_id long, text string")
+    labels = docs.where("doc_id < 200").selectExpr("doc_id", "int(doc_id < 100) as quality")
+    kept = {r.doc_id for r in quality.resample(docs, labels).collect()}
+    assert kept >= set(range(200, 400)) and not kept & set(range(100, 200))

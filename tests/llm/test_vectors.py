@@ -1,8 +1,9 @@
 import numpy as np
+from pyspark.sql import functions as F
 
+from aerowx.llm import neighbours, vector_links
 from aerowx.llm.hilbert import hilbert_keys
 from aerowx.llm.neighbours import nearest
-from aerowx.llm import vector_links
 from aerowx.llm.vector_links import deduplicate
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -40,6 +41,19 @@ def test_nearest_equal_brute_force(spark, monkeypatch):
     assert nearest(docs.limit(0), docs).count() == 0
 
 
+def test_ranges_within_stretches_hold_about_equal_numbers(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "RANGE_ROWS", 20)
+    monkeypatch.setattr(neighbours, "STRETCHES", 4)
+    for marks in (10, 1_000_000):  # joined by a shuffle, and broadcast
+        monkeypatch.setattr(neighbours, "BROADCAST_MARKS", marks)
+        curves = F.explode(F.sequence(F.lit(0), F.lit(neighbours.CURVES - 1))).alias("curve")
+        placed = spark.range(400).select("id", curves).selectExpr("id", f"shiftleft(bigint(curve), {neighbours.KEY_BITS}) + id * id as place")
+        with_range, ranges = neighbours._in_ranges(placed, 400)
+        sizes = with_range(placed).groupBy("range").agg(F.count("id").alias("n"), (F.max("id") - F.min("id") + 1).alias("apart")).collect()
+        assert ranges == 20 and sorted(r["range"] for r in sizes) == list(range(20 * neighbours.CURVES))
+        assert all(r["n"] == r["apart"] and 15 <= r["n"] <= 25 for r in sizes)  # unbroken, and near 20: the ends are approximate
+
+
 def test_links_equal_brute_force(spark):
     good, odd, cosines = made_up_vectors()
     found = {r.vec_id: r for r in deduplicate(spark.createDataFrame(good + odd, SCHEMA)).collect()}

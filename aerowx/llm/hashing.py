@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Texts are hashed in pieces of about this many bytes, cut at white space.
-PIECE = 1 << 20
+PIECE = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 _TO_SPACE = bytes.maketrans(b"\t\n\v\f\r\x1c\x1d\x1e\x1f", b" " * 9)
@@ -48,7 +48,7 @@ def _pieces(text: str) -> Iterator[np.ndarray]:
 
 
 def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(18, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])

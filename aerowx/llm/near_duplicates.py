@@ -196,8 +196,8 @@ def _clusters(classes: DataFrame, threshold: float, length: int) -> DataFrame:
     def compare(group: dict[str, np.ndarray], pairs: np.ndarray) -> list[tuple]:
         codes = group["code"]
         signs = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(codes), _VALUES)
-        agree = np.stack([(signs == row).sum(axis=1) for row in signs])
-        root = _roots((agree >= least) & pairs)
+        agree = np.stack([(signs == row).sum(axis=1) >= least for row in signs])
+        root = _roots(agree & pairs)
         return [(codes[i], codes[r]) for i, r in enumerate(root) if i != r]
 
     signed = classes.select("code", "signature")
@@ -223,7 +223,7 @@ def _overlaps(sets: list[np.ndarray], asked: np.ndarray) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
     total = np.zeros((len(asked), len(sets)), np.float32)
-    width = 4096
+    width = 1024
     for start in range(0, int(shared.sum()), width):
         first, last = np.searchsorted(column, (start, start + width))
         held = np.zeros((len(sets), min(width, int(shared.sum()) - start)), np.float32)
@@ -246,7 +246,8 @@ def _links(sets: list[np.ndarray], threshold: float, every: bool) -> np.ndarray:
         linked[0] = similar(np.add.reduceat(held, starts, dtype=np.int64), sizes[0])
         rest = np.flatnonzero(~linked[0])
     if len(rest):
-        linked[rest] = similar(_overlaps(sets, rest), sizes[rest, None])
+        for row, both in zip(rest, _overlaps(sets, rest)):
+            linked[row] = similar(both, sizes[row])
     return linked | linked.T
 
 
@@ -282,7 +283,7 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD, counted: bool
     def compare(group: dict[str, np.ndarray], pairs: np.ndarray) -> list[tuple]:
         codes, linked = group["code"], _links([np.frombuffer(s, np.uint64) for s in group["shingles"]], threshold, counted)
         linked &= pairs if counted else ~np.eye(len(codes), dtype=bool)
-        count, root = linked @ group["copies"], _roots(linked)
+        count, root = np.array([group["copies"][row].sum() for row in linked]), _roots(linked)
         return [(codes[i], int(count[i]), codes[root[i]]) for i in np.flatnonzero(count)]
 
     load = F.greatest(F.lit(1 / PART_ROWS), F.col("size") / PART_SHINGLES)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerowx.functions.columns import is_late
 from aerowx.operators.enrich import ENRICHED_COLUMNS
-from aerowx.plans.storage import settled, store_months, table_exists, write_partitions
+from aerowx.plans.storage import packed_copy, store_months, table_exists, write_partitions
 from aerowx.sources.archives import Month
 
 #: Rows of a month that agree in these columns are the same.
@@ -34,7 +34,7 @@ def store_edition(enriched: DataFrame, flights: DataFrame, root: str, months: li
     as they are, and storing the same edition again changes nothing.
     """
     spark = enriched.sparkSession
-    path, new = f"{root}/flights", settled(enriched.select(*ENRICHED_COLUMNS))
+    path, new = f"{root}/flights", packed_copy(enriched.select(*ENRICHED_COLUMNS), f"{root}/arrived")
     old = spark.read.parquet(path) if table_exists(spark, path) else new.limit(0)
     wanted = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in months])
     changes = changed_rows(old.where(F.array_contains(wanted, F.struct("year", "month"))), new)

@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -57,6 +58,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def packed_copy(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written once as a new Parquet table below ``folder`` and read from there.
+
+    Wide rows take far less room this way than when ``settled``.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

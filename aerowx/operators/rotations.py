@@ -31,7 +31,8 @@ def stays(flights: DataFrame) -> DataFrame:
     leaves = F.struct(F.lit(None).cast("string").alias("station"), F.col("left_utc").alias("at"))
     comes = F.struct(F.col("DEST").alias("station"), F.col("arrived_utc").alias("at"))
     events = flown.select("TAIL_STD", F.explode(F.array(leaves, comes)).alias("e")).select("TAIL_STD", "e.*").where("at is not null")
-    from_now = Window.partitionBy("TAIL_STD").orderBy(F.unix_micros("at")).rangeBetween(0, Window.unboundedFollowing)
+    # Latest first: a frame that begins with the partition grows row by row, one that ends with it is summed up anew for each row.
+    from_now = Window.partitionBy("TAIL_STD").orderBy(F.unix_micros("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     following = F.min(F.when(F.col("station").isNull(), F.col("at"))).over(from_now)
     arrivals = events.withColumn("left_utc", following).where("station is not null and left_utc is not null")
     onward = flown.select("TAIL_STD", F.col("ORIGIN").alias("station"), "left_utc")

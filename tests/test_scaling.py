@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from aerowx.operators import rotations
 from aerowx.plans.storage import open_partitions
 
 
+def test_stays_are_found_without_frames_that_end_with_the_partition(spark, capsys):
+    flights = spark.createDataFrame([], "TAIL_NUM string, ORIGIN string, DEST string, dep_utc timestamp, arr_utc timestamp, DEP_DELAY double, ARR_DELAY double")
+    rotations.stays(flights).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_months_side_by_side_in_a_task_are_written_apart(spark, scratch_dir):
     rows = spark.range(0, 100, 1, 1).withColumn("month", F.col("id") % 12)
     with open_partitions(spark):

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions.columns import is_late
+from aerowx.operators.sizing import in_bounded_tasks
 from aerowx.sources.flights import FLIGHT_COLUMNS
 
 CATEGORIES = ["OP_UNIQUE_CARRIER", "ORIGIN", "DEST", "MANUFACTURER", "MODEL", "hour_key"]
@@ -59,7 +60,7 @@ def train(enriched: DataFrame) -> tuple[PipelineModel, DataFrame]:
     Metrics (one row each): held-out area under ROC, log loss of the model and
     of the base rate alone, base rate, and row counts.
     """
-    data = model_frame(enriched).where("label is not null")
+    data = in_bounded_tasks(model_frame(enriched).where("label is not null"), enriched)
     train_df = data.filter(F.col("bucket") >= HOLDOUT_PERCENT)
     test_df = data.filter(F.col("bucket") < HOLDOUT_PERCENT)
     model = _pipeline().fit(train_df)
@@ -71,6 +72,8 @@ def train(enriched: DataFrame) -> tuple[PipelineModel, DataFrame]:
         F.avg(_log_loss(F.lit(base))).alias("base_log_loss"),
         F.count(F.lit(1)).alias("n_test"),
     ).first()
+    train_rows = train_df.count()
+    data.unpersist()
     spark = enriched.sparkSession
     metrics = spark.createDataFrame(
         [
@@ -78,7 +81,7 @@ def train(enriched: DataFrame) -> tuple[PipelineModel, DataFrame]:
             ("holdout_log_loss", float(stats.log_loss)),
             ("holdout_base_log_loss", float(stats.base_log_loss)),
             ("train_late_rate", float(base)),
-            ("train_rows", float(train_df.count())),
+            ("train_rows", float(train_rows)),
             ("test_rows", float(stats.n_test)),
         ],
         "metric string, value double",

@@ -41,6 +41,16 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     return (F.broadcast(df) if small else df), small
 
 
+# Rows of a table held for many passes that one task keeps.
+TASK_ROWS = 500_000
+
+
+def in_bounded_tasks(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """``df``, cached for many passes, in partitions of about ``TASK_ROWS`` rows at most. ``scan`` is the stored table it reads."""
+    tasks = -(-scan.count() // TASK_ROWS)
+    return (df.repartition(tasks) if tasks > scan.rdd.getNumPartitions() else df).cache()
+
+
 # Most partitions one input split is spread over.
 SPREAD_PER_SPLIT = 32
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from aerowx.operators import rotations
+from aerowx.operators import rotations, sizing
 from aerowx.plans.storage import open_partitions
 
 
@@ -21,3 +21,11 @@ def test_months_side_by_side_in_a_task_are_written_apart(spark, scratch_dir):
         rows.write.partitionBy("month").parquet(f"{scratch_dir}/months")
     stored = spark.read.parquet(f"{scratch_dir}/months")
     assert sorted(map(tuple, stored.select("id", "month").collect())) == [(i, i % 12) for i in range(100)]
+
+
+def test_cached_rows_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    rows = spark.range(0, 100, 1, 1)
+    held = sizing.in_bounded_tasks(rows, rows)
+    assert held.rdd.getNumPartitions() == 10 and held.count() == 100
+    held.unpersist()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from aerowx.operators import rotations, sizing
-from aerowx.plans.storage import open_partitions
+from aerowx.plans.storage import OPEN_PARTITIONS, open_partitions
+from aerowx.streaming import flows
 
 
 def test_stays_are_found_without_frames_that_end_with_the_partition(spark, capsys):
@@ -23,6 +24,21 @@ def test_months_side_by_side_in_a_task_are_written_apart(spark, scratch_dir):
     assert sorted(map(tuple, stored.select("id", "month").collect())) == [(i, i % 12) for i in range(100)]
 
 
+def test_streams_write_partitions_side_by_side_until_their_last_batch(spark, scratch_dir, monkeypatch):
+    spark.range(100).withColumn("month", F.col("id") % 3).write.parquet(f"{scratch_dir}/source")
+    setting, seen, run = "spark.sql.maxConcurrentOutputFileWriters", [], flows._run
+
+    def watched(query):
+        seen.append(spark.conf.get(setting))
+        run(query)
+        seen.append(spark.conf.get(setting))
+
+    monkeypatch.setattr(flows, "_run", watched)
+    rows = flows.read_stream(spark, f"{scratch_dir}/source", "id long, month long", 1)
+    flows._append_files(rows, f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint", ["month"])
+    assert seen == [str(OPEN_PARTITIONS)] * 2 and spark.read.parquet(f"{scratch_dir}/sink").count() == 100
+
+
 def test_cached_rows_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_ROWS", 10)
     rows = spark.range(0, 100, 1, 1)

@@ -25,6 +25,22 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Whole texts that a Python function takes in one batch.
+BATCH_TEXTS = 1000
+
+
+def in_short_batches(df: DataFrame) -> DataFrame:
+    """``df``, after its session was set to hand rows to Python functions in batches of ``BATCH_TEXTS`` at most.
+
+    A batch of whole texts is held several times over, by the executor and by
+    Python, and the default of 10,000 rows is meant for short ones.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(setting)) <= BATCH_TEXTS:
+        conf.set(setting, BATCH_TEXTS)
+    return df
+
+
 #: A key with more than this share of all rows counts as frequent, so there are fewer than 1000 of them.
 FREQUENT = 0.001
 

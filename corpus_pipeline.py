@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.llm import byte_bpe, mixing, near_duplicates, quality, secrets
-from aerowx.llm.corpus import documents
+from aerowx.llm.corpus import documents, in_short_batches
 from aerowx.plans.storage import checkpoint_root
 from aerowx.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that importance resampling rejects."""
-    return quality.resample(docs, read_table(spark, sf_dir, "labels"))
+    return quality.resample(in_short_batches(docs), read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of similar texts."""
-    return near_duplicates.one_of_each_group(docs)
+    return near_duplicates.one_of_each_group(in_short_batches(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document in the mix."""
-    encoded = byte_bpe.with_token_ids(docs.select("doc_id", "source", "text"), byte_bpe.read_ranks())
+    encoded = byte_bpe.with_token_ids(in_short_batches(docs).select("doc_id", "source", "text"), byte_bpe.read_ranks())
     return encoded.select("doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"))
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from aerowx.operators import rotations, sizing
+from aerowx.operators import features, rotations, sizing
 from aerowx.plans.storage import OPEN_PARTITIONS, open_partitions
 from aerowx.streaming import flows
 
@@ -45,3 +46,19 @@ def test_cached_rows_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
     held = sizing.in_bounded_tasks(rows, rows)
     assert held.rdd.getNumPartitions() == 10 and held.count() == 100
     held.unpersist()
+
+
+@pytest.mark.parametrize(("limit", "join"), [(features.RATES_BROADCAST_ROWS, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_flights_meet_late_rates_without_being_sorted(spark, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(features, "RATES_BROADCAST_ROWS", limit)
+    day = "date'2024-01-01' + cast(id as int)"
+    flights = spark.range(3).selectExpr(
+        "2024 year", "1 month", f"{day} flight_date", "8 hour", "'C' OP_UNIQUE_CARRIER", "'N1' TAIL_STD", "'AAA' ORIGIN", "'BBB' DEST",
+        "'M' MANUFACTURER", "cast(null as string) MODEL", "0 wx_score", "0 wx_score_DESTWX", "0 bad_wx_flag", "if(id = 0, 60.0, 0.0) ARR_DELAY",
+    )
+    out = features.delay_features(flights)
+    out.explain()
+    plan = capsys.readouterr().out
+    assert plan.count(f"{join} [") == 3 and "SortMergeJoin" not in plan
+    rates = [tuple(r) for r in out.orderBy("flight_date").select(*features.RATES).collect()]
+    assert rates == [(None,) * 3, (1.0,) * 3, (0.5,) * 3]
